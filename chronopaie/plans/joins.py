@@ -1,0 +1,29 @@
+"""Joining a large table to a dimension without letting a hot key stall a task."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Dimensions up to this many rows are broadcast; their rows are a few short
+# columns, so this bounds the broadcast to some tens of megabytes.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def join_small(
+    large: DataFrame,
+    small: DataFrame,
+    on: str | list[str] | Column,
+    how: str,
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join ``large`` to the dimension ``small``, broadcasting it when it is small.
+
+    The dimension's row count is checked first. Under ``max_rows`` it is
+    broadcast, so a key holding a large share of ``large`` is joined where it
+    lies, with no shuffle. Above it, the join is left to the planner, whose
+    adaptive execution splits skewed partitions of a sort-merge join.
+    """
+    if small.count() <= max_rows:
+        small = F.broadcast(small)
+    return large.join(small, on, how)
