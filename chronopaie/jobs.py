@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from chronopaie.operators import quality
 from chronopaie.operators.prepare import prepare
 from chronopaie.plans import payroll
+from chronopaie.plans.ingest import ingest_workbooks
 from chronopaie.plans.load import current_entries, refresh_dimension
 from chronopaie.rules import DEFAULT_RULES, PayrollRules
 from chronopaie.schema import CHANTIERS, EMPLOYES
-from chronopaie.sources.tables import VersionedTable, read_table, run_folder
+from chronopaie.sources.tables import MonthlyTable, VersionedTable, read_table, run_folder
+from chronopaie.sources.workbooks import decode_workbooks, decoded_entries
+from chronopaie.streaming.refresh import start_workbook_refresh, stored_workbooks
 
 
 def load_employes(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,3 +84,29 @@ def monthly_payroll(spark: SparkSession, folder: str, rules: PayrollRules = DEFA
 def zone_allowances(spark: SparkSession, folder: str, rules: PayrollRules = DEFAULT_RULES) -> DataFrame:
     """Per roster member, month and travel zone: allowance days."""
     return _tables(spark, folder, rules)["zone"]
+
+
+def workbook_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed entry rows of every landed workbook's first sheet, unreadable files skipped."""
+    return decoded_entries(decode_workbooks(read_table(spark, folder, "classeurs")))
+
+
+def timesheet_workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored entry table after landing every workbook of ``classeurs``."""
+    work = run_folder(spark, "ingest")
+    store = MonthlyTable(spark, f"{work}/pointages")
+    return ingest_workbooks(read_table(spark, folder, "classeurs"), store, work).table
+
+
+def incremental_workbook_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored entry table after streaming the landed workbooks into it.
+
+    The stream is started twice on the same checkpoint: the second start
+    resumes after the first and finds nothing new, leaving the table as is.
+    """
+    work = run_folder(spark, "refresh")
+    store = MonthlyTable(spark, f"{work}/pointages")
+    for _ in range(2):
+        files = stored_workbooks(spark, folder, "classeurs", files_per_batch=1)
+        start_workbook_refresh(files, store, f"{work}/batches", f"{work}/checkpoint").awaitTermination()
+    return store.read()
