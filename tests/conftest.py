@@ -37,3 +37,33 @@ def sf001(data_dir):
 @pytest.fixture(scope="session")
 def odd(data_dir):
     return os.path.join(data_dir, "odd")
+
+
+@pytest.fixture(scope="session")
+def sf0001(data_dir):
+    return os.path.join(data_dir, "sf0.001")
+
+
+def duckdb_rows(folder, sql):
+    """Rows of ``sql`` run by DuckDB over the Parquet tables of ``folder`` as views."""
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in os.listdir(folder):
+        if name.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{os.path.join(folder, name)}')")
+    cur = con.execute(sql)
+    columns = [d[0] for d in cur.description]
+    return columns, cur.fetchall()
+
+
+def normalized(rows, digits=6):
+    """Rows as sorted tuples, floats rounded, so two engines' results compare equal."""
+
+    def cell(v):
+        if isinstance(v, float):
+            return round(v, digits) + 0.0
+        return v
+
+    return sorted((tuple(cell(v) for v in row) for row in rows), key=repr)
