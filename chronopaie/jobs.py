@@ -107,6 +107,6 @@ def incremental_workbook_refresh(spark: SparkSession, folder: str) -> DataFrame:
     work = run_folder(spark, "refresh")
     store = MonthlyTable(spark, f"{work}/pointages")
     for _ in range(2):
-        files = stored_workbooks(spark, folder, "classeurs", files_per_batch=1)
+        files = stored_workbooks(spark, folder, "classeurs.parquet", files_per_batch=1)
         start_workbook_refresh(files, store, f"{work}/batches", f"{work}/checkpoint").awaitTermination()
     return store.read()

@@ -33,10 +33,13 @@ def landed_workbooks(spark: SparkSession, landing: str, files_per_batch: int | N
     return reader.load(landing)
 
 
-def stored_workbooks(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of workbook rows (``path, modified, length, content``) from Parquet
-    files named ``name``.parquet landing in ``folder``."""
-    reader = spark.readStream.schema(WORKBOOK_FILE_SCHEMA).option("pathGlobFilter", f"{name}.parquet")
+def stored_workbooks(spark: SparkSession, folder: str, glob: str = "*.parquet",
+                     files_per_batch: int | None = None) -> DataFrame:
+    """A stream of workbook rows (``path, modified, length, content``) from the
+    Parquet files matching ``glob`` that land anywhere under ``folder``."""
+    reader = (spark.readStream.schema(WORKBOOK_FILE_SCHEMA)
+              .option("pathGlobFilter", glob)
+              .option("recursiveFileLookup", "true"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
