@@ -10,12 +10,13 @@ Jobs that store tables write them under the session's shared folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chronopaie.operators import quality
 from chronopaie.operators.prepare import prepare
-from chronopaie.plans import payroll
+from chronopaie.plans import payroll, reports
 from chronopaie.plans.ingest import ingest_workbooks
-from chronopaie.plans.load import current_entries, refresh_dimension
+from chronopaie.plans.load import current_entries, refresh_all, refresh_dimension
 from chronopaie.rules import DEFAULT_RULES, PayrollRules
 from chronopaie.schema import CHANTIERS, EMPLOYES
 from chronopaie.sources.tables import MonthlyTable, VersionedTable, read_table, run_folder
@@ -110,3 +111,44 @@ def incremental_workbook_refresh(spark: SparkSession, folder: str) -> DataFrame:
         files = stored_workbooks(spark, folder, "classeurs.parquet", files_per_batch=1)
         start_workbook_refresh(files, store, f"{work}/batches", f"{work}/checkpoint").awaitTermination()
     return store.read()
+
+
+def report_documents(spark: SparkSession, folder: str, rules: PayrollRules = DEFAULT_RULES) -> DataFrame:
+    """One HTML timesheet per roster member, month and unit (day, week, month)."""
+    tables = _tables(spark, folder, rules)
+    return reports.report_documents(tables["jour"], tables["semaine"], tables["mois"], tables["zone"])
+
+
+def timesheet_refresh_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What a two-step refresh of the stored tables did, as ``lot, table_name, outcome, rows``.
+
+    Step ``initial`` loads ``employes``, ``chantiers`` and ``pointages`` into
+    empty stored tables; step ``maj`` upserts ``employes_maj``,
+    ``chantiers_maj`` and ``pointages_corrections`` into them. Each step
+    refreshes the roster, then the sites, then the entries, and reports rows
+    inserted, replaced and rejected per table. Step ``controle`` checks the
+    final tables: entries of unknown employees, entries on unknown sites
+    (absences aside) and roster members without entries.
+    """
+    work = run_folder(spark, "refresh")
+    stores = {
+        "employes": VersionedTable(spark, f"{work}/employes"),
+        "chantiers": VersionedTable(spark, f"{work}/chantiers"),
+        "pointages": MonthlyTable(spark, f"{work}/pointages"),
+    }
+    steps = {
+        "initial": ("employes", "chantiers", "pointages"),
+        "maj": ("employes_maj", "chantiers_maj", "pointages_corrections"),
+    }
+    audits = []
+    for step, (staff, sites, entries) in steps.items():
+        results = refresh_all(stores, read_table(spark, folder, staff), read_table(spark, folder, sites),
+                              read_table(spark, folder, entries), on_duplicate="any")
+        audits += [r.audit.select(F.lit(step).alias("lot"), "table_name", "outcome", "rows") for r in results.values()]
+    gaps = quality.reference_gaps(stores["pointages"].read(), stores["employes"].read(), stores["chantiers"].read())
+    audits.append(gaps.select(F.lit("controle").alias("lot"), F.lit("pointages").alias("table_name"),
+                              F.col("check").alias("outcome"), "rows"))
+    combined = audits[0]
+    for audit in audits[1:]:
+        combined = combined.unionByName(audit)
+    return combined

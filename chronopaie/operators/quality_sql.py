@@ -81,3 +81,49 @@ SELECT * FROM base WHERE id_chantier NOT IN (SELECT id_chantier FROM batch)
 UNION ALL
 SELECT * FROM batch
 """
+
+# Audit of a two-step refresh (landed tables, then update batches) and the
+# reference checks on the final tables.
+TIMESHEET_REFRESH_AUDIT_SQL = """
+WITH staff0 AS (SELECT DISTINCT coalesce(id_employe, 0) AS id FROM employes WHERE coalesce(id_employe, 0) <> 0),
+staff1 AS (SELECT DISTINCT coalesce(id_employe, 0) AS id FROM employes_maj WHERE coalesce(id_employe, 0) <> 0),
+sites0 AS (SELECT DISTINCT coalesce(id_chantier, '0') AS id FROM chantiers),
+sites1 AS (SELECT DISTINCT coalesce(id_chantier, '0') AS id FROM chantiers_maj),
+prep0 AS (SELECT coalesce(id_employe, 0) AS id_employe, date, coalesce(id_chantier, '0') AS id_chantier
+          FROM pointages WHERE coalesce(id_employe, 0) <> 0),
+prep1 AS (SELECT coalesce(id_employe, 0) AS id_employe, date, coalesce(id_chantier, '0') AS id_chantier
+          FROM pointages_corrections WHERE coalesce(id_employe, 0) <> 0),
+keys0 AS (SELECT DISTINCT id_employe, date, id_chantier FROM prep0 WHERE date IS NOT NULL),
+keys1 AS (SELECT DISTINCT id_employe, date, id_chantier FROM prep1 WHERE date IS NOT NULL),
+entries AS (SELECT * FROM keys0 UNION SELECT * FROM keys1),
+staff AS (SELECT id FROM staff0 UNION SELECT id FROM staff1),
+sites AS (SELECT id FROM sites0 UNION SELECT id FROM sites1)
+SELECT 'initial' AS lot, 'employes' AS table_name, 'inserted' AS outcome, count(*) AS rows FROM staff0
+UNION ALL SELECT 'initial', 'employes', 'replaced', 0
+UNION ALL SELECT 'initial', 'employes', 'rejected', 0
+UNION ALL SELECT 'initial', 'chantiers', 'inserted', count(*) FROM sites0
+UNION ALL SELECT 'initial', 'chantiers', 'replaced', 0
+UNION ALL SELECT 'initial', 'chantiers', 'rejected', 0
+UNION ALL SELECT 'initial', 'pointages', 'inserted', count(*) FROM keys0
+UNION ALL SELECT 'initial', 'pointages', 'replaced', 0
+UNION ALL SELECT 'initial', 'pointages', 'rejected', count(*) FROM prep0 WHERE date IS NULL
+UNION ALL SELECT 'maj', 'employes', 'inserted', count(*) FROM staff1 WHERE id NOT IN (SELECT id FROM staff0)
+UNION ALL SELECT 'maj', 'employes', 'replaced', count(*) FROM staff1 WHERE id IN (SELECT id FROM staff0)
+UNION ALL SELECT 'maj', 'employes', 'rejected', 0
+UNION ALL SELECT 'maj', 'chantiers', 'inserted', count(*) FROM sites1 WHERE id NOT IN (SELECT id FROM sites0)
+UNION ALL SELECT 'maj', 'chantiers', 'replaced', count(*) FROM sites1 WHERE id IN (SELECT id FROM sites0)
+UNION ALL SELECT 'maj', 'chantiers', 'rejected', 0
+UNION ALL SELECT 'maj', 'pointages', 'inserted', count(*) FROM keys1 k
+  WHERE NOT EXISTS (SELECT 1 FROM keys0 o WHERE o.id_employe = k.id_employe AND o.date = k.date
+                    AND o.id_chantier = k.id_chantier)
+UNION ALL SELECT 'maj', 'pointages', 'replaced', count(*) FROM keys1 k
+  WHERE EXISTS (SELECT 1 FROM keys0 o WHERE o.id_employe = k.id_employe AND o.date = k.date
+                AND o.id_chantier = k.id_chantier)
+UNION ALL SELECT 'maj', 'pointages', 'rejected', count(*) FROM prep1 WHERE date IS NULL
+UNION ALL SELECT 'controle', 'pointages', 'employe inconnu', count(*) FROM entries
+  WHERE id_employe NOT IN (SELECT id FROM staff)
+UNION ALL SELECT 'controle', 'pointages', 'chantier inconnu', count(*) FROM entries
+  WHERE id_chantier <> 'abs' AND id_chantier NOT IN (SELECT id FROM sites)
+UNION ALL SELECT 'controle', 'pointages', 'employe sans pointage', count(*) FROM staff
+  WHERE id NOT IN (SELECT id_employe FROM entries)
+"""

@@ -37,12 +37,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run), a fresh folder is created and
-    registered as the session's checkpoint folder, so later calls agree.
+    When the session names none, a local run gets a fresh folder, registered
+    as the session's checkpoint folder so later calls agree; a cluster run
+    stops, since a machine-local folder is not shared.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor shares")
     folder = tempfile.mkdtemp(prefix="chronopaie-")
     spark.conf.set(CHECKPOINT_CONF, folder)
     spark.sparkContext.setCheckpointDir(folder)
@@ -61,8 +64,15 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.log_path = f"{self.path}/_versions"
+        self._version: int | None = None
 
     def current_version(self) -> int | None:
+        """Newest finished version; read from the log once, then kept up to date by ``write``."""
+        if self._version is None:
+            self._version = self._logged_version()
+        return self._version
+
+    def _logged_version(self) -> int | None:
         try:
             log = self.spark.read.parquet(self.log_path)
         except Exception as err:  # no log yet: the table was never written
@@ -92,6 +102,7 @@ class VersionedTable:
             [(version, int(time.time() * 1000))], "version BIGINT, published_ms BIGINT"
         )
         published.coalesce(1).write.mode("append").parquet(self.log_path)
+        self._version = version
         return version
 
     def _folder(self, version: int) -> str:
@@ -120,19 +131,27 @@ class MonthlyTable:
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
 
+    def stage(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` once to a new staging folder, by month, and read it back.
+
+        Later steps read the staged rows instead of recomputing ``df``, and a
+        lost executor costs a re-read of them, not a recomputation.
+        """
+        staged = f"{self.staging_root}/{uuid.uuid4().hex}"
+        df.write.mode("overwrite").partitionBy(*self.PARTITIONS).parquet(staged)
+        return self.spark.read.schema(df.schema).parquet(staged)
+
     def replace_months(self, df: DataFrame) -> None:
         """Overwrite exactly the months present in ``df``; others stay.
 
         ``df`` may read this table: it is staged in its own folder first, so
         the overwrite never reads the files it replaces.
         """
-        staged = f"{self.staging_root}/{uuid.uuid4().hex}"
-        df.write.mode("overwrite").partitionBy(*self.PARTITIONS).parquet(staged)
+        staged = self.stage(df)
         previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            (self.spark.read.parquet(staged).write.mode("overwrite")
-             .partitionBy(*self.PARTITIONS).parquet(self.path))
+            staged.write.mode("overwrite").partitionBy(*self.PARTITIONS).parquet(self.path)
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 

@@ -18,6 +18,7 @@ CASES = {
     "weekly_overtime": (jobs.weekly_overtime, payroll_sql.WEEKLY_OVERTIME_SQL),
     "monthly_payroll": (jobs.monthly_payroll, payroll_sql.MONTHLY_PAYROLL_SQL),
     "zone_allowances": (jobs.zone_allowances, payroll_sql.ZONE_ALLOWANCES_SQL),
+    "timesheet_refresh_audit": (jobs.timesheet_refresh_audit, quality_sql.TIMESHEET_REFRESH_AUDIT_SQL),
 }
 
 
