@@ -19,7 +19,7 @@ from chronopaie.plans.ingest import ingest_workbooks
 from chronopaie.plans.load import current_entries, refresh_all, refresh_dimension
 from chronopaie.rules import DEFAULT_RULES, PayrollRules
 from chronopaie.schema import CHANTIERS, EMPLOYES
-from chronopaie.sources.tables import MonthlyTable, VersionedTable, read_table, run_folder
+from chronopaie.sources.tables import MonthlyTable, VersionedTable, read_table, run_folder, written_copy
 from chronopaie.sources.workbooks import decode_workbooks, decoded_entries
 from chronopaie.streaming.refresh import start_workbook_refresh, stored_workbooks
 
@@ -114,9 +114,14 @@ def incremental_workbook_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_documents(spark: SparkSession, folder: str, rules: PayrollRules = DEFAULT_RULES) -> DataFrame:
-    """One HTML timesheet per roster member, month and unit (day, week, month)."""
-    tables = _tables(spark, folder, rules)
-    return reports.report_documents(tables["jour"], tables["semaine"], tables["mois"], tables["zone"])
+    """One HTML timesheet per roster member, month and unit (day, week, month).
+
+    The daily table feeds all three units, so it is written once to the
+    shared folder and the weekly, monthly and zone tables are built from it.
+    """
+    days = written_copy(_tables(spark, folder, rules)["jour"], f"{run_folder(spark, 'documents')}/jour")
+    weeks = payroll.weekly(days, rules)
+    return reports.report_documents(days, weeks, payroll.monthly(weeks), payroll.zones(days))
 
 
 def timesheet_refresh_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,6 +57,17 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}/{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
 
 
+def written_copy(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` once and return the written rows.
+
+    Use it where several results derive from one costly intermediate table:
+    it is computed once, later plans read it instead of repeating its
+    shuffles, and a lost executor costs a re-read, not a recomputation.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class VersionedTable:
     """A table replaced as a whole, one complete version folder per refresh."""
 
@@ -141,19 +152,23 @@ class MonthlyTable:
         df.write.mode("overwrite").partitionBy(*self.PARTITIONS).parquet(staged)
         return self.spark.read.schema(df.schema).parquet(staged)
 
-    def replace_months(self, df: DataFrame) -> None:
+    def replace_months(self, df: DataFrame, reads_table: bool = True, drop: tuple[str, ...] = ()) -> DataFrame:
         """Overwrite exactly the months present in ``df``; others stay.
 
-        ``df`` may read this table: it is staged in its own folder first, so
-        the overwrite never reads the files it replaces.
+        When ``df`` reads this table it is staged in its own folder first, so
+        the overwrite never reads the files it replaces; otherwise it is
+        written straight to the table. Columns in ``drop`` are kept in the
+        staged rows but not stored. Returns the rows written, staged or
+        stored, for counting.
         """
-        staged = self.stage(df)
+        source = self.stage(df) if reads_table else df
         previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            staged.write.mode("overwrite").partitionBy(*self.PARTITIONS).parquet(self.path)
+            source.drop(*drop).write.mode("overwrite").partitionBy(*self.PARTITIONS).parquet(self.path)
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        return source if reads_table else self.read()
 
 
 def local_path(path: str) -> str | None:
