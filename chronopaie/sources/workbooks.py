@@ -2,9 +2,13 @@
 
 Spark has no spreadsheet source, so the files (as read by the ``binaryFile``
 source, or stored as ``path, modified, content`` rows) are decoded on the
-executors with ``mapInArrow``: one Arrow batch in, one Arrow batch of entries
+executors with ``mapInArrow``: Arrow batches of files in, Arrow batches of entries
 out, with the file's path and row number kept as lineage. A workbook cannot be
-split, so parallelism is one file per task at most; decode once and store.
+split, so parallelism is by file: the tasks of the files table (or of the
+``binaryFile`` source) decode their files side by side, and each decoded
+table is best written once and read from then on. Memory per task is bounded
+by one Arrow input batch of files (``spark.sql.execution.arrow.maxRecordsPerBatch``
+files; lower it for very large workbooks) plus one output batch of rows.
 
 A file that cannot be read yields a single row with its ``erreur`` and no
 entry, so one bad file never stops a load and is never silently lost.
@@ -117,14 +121,22 @@ def decode_file(path: str, content: bytes | None, loaded_at: object = None) -> l
     return out
 
 
+# Decoded rows per output Arrow batch; an input batch of many files never
+# turns into one large output batch.
+OUTPUT_BATCH_ROWS = 8192
+
+
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Decode file by file; only one file's bytes are turned into a Python object at a time."""
+    records: list[dict] = []
     for batch in batches:
-        records = []
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        landed = batch.column("loaded_at").to_pylist()
-        for path, content, when in zip(paths, contents, landed):
-            records.extend(decode_file(path, content, when))
+        paths, contents, landed = (batch.column(c) for c in ("path", "content", "loaded_at"))
+        for i in range(batch.num_rows):
+            records.extend(decode_file(paths[i].as_py(), contents[i].as_py(), landed[i].as_py()))
+            if len(records) >= OUTPUT_BATCH_ROWS:
+                yield pa.RecordBatch.from_pylist(records, schema=_ARROW_SCHEMA)
+                records = []
+    if records:
         yield pa.RecordBatch.from_pylist(records, schema=_ARROW_SCHEMA)
 
 
