@@ -119,7 +119,8 @@ def report_documents(spark: SparkSession, folder: str, rules: PayrollRules = DEF
     The daily table feeds all three units, so it is written once to the
     shared folder and the weekly, monthly and zone tables are built from it.
     """
-    days = written_copy(_tables(spark, folder, rules)["jour"], f"{run_folder(spark, 'documents')}/jour")
+    days = payroll.by_employee(
+        written_copy(_tables(spark, folder, rules)["jour"], f"{run_folder(spark, 'documents')}/jour"))
     weeks = payroll.weekly(days, rules)
     return reports.report_documents(days, weeks, payroll.monthly(weeks), payroll.zones(days))
 
