@@ -113,16 +113,26 @@ def incremental_workbook_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return store.read()
 
 
-def report_documents(spark: SparkSession, folder: str, rules: PayrollRules = DEFAULT_RULES) -> DataFrame:
-    """One HTML timesheet per roster member, month and unit (day, week, month).
+def document_inputs(spark: SparkSession, folder: str, rules: PayrollRules, name: str) -> tuple:
+    """Daily, weekly, monthly and zone tables for documents, as ``report_documents`` takes them.
 
     The daily table feeds all three units, so it is written once to the
     shared folder and the weekly, monthly and zone tables are built from it.
     """
     days = payroll.by_employee(
-        written_copy(_tables(spark, folder, rules)["jour"], f"{run_folder(spark, 'documents')}/jour"))
+        written_copy(_tables(spark, folder, rules)["jour"], f"{run_folder(spark, name)}/jour"))
     weeks = payroll.weekly(days, rules)
-    return reports.report_documents(days, weeks, payroll.monthly(weeks), payroll.zones(days))
+    return days, weeks, payroll.monthly(weeks), payroll.zones(days)
+
+
+def report_documents(spark: SparkSession, folder: str, rules: PayrollRules = DEFAULT_RULES) -> DataFrame:
+    """One HTML timesheet per roster member, month and unit (day, week, month)."""
+    return reports.report_documents(*document_inputs(spark, folder, rules, "documents"))
+
+
+def report_pdfs(spark: SparkSession, folder: str, rules: PayrollRules = DEFAULT_RULES) -> DataFrame:
+    """One PDF timesheet per roster member, month and unit (day, week, month)."""
+    return reports.report_pdfs(*document_inputs(spark, folder, rules, "pdfs"))
 
 
 def timesheet_refresh_audit(spark: SparkSession, folder: str) -> DataFrame:
