@@ -118,9 +118,12 @@ def document_inputs(spark: SparkSession, folder: str, rules: PayrollRules, name:
 
     The daily table feeds all three units, so it is written once to the
     shared folder and the weekly, monthly and zone tables are built from it.
+    It is split by employee into a few partitions per core of the cluster, so
+    documents are gathered and drawn by every core, however small the table.
     """
+    partitions = 2 * spark.sparkContext.defaultParallelism
     days = payroll.by_employee(
-        written_copy(_tables(spark, folder, rules)["jour"], f"{run_folder(spark, name)}/jour"))
+        written_copy(_tables(spark, folder, rules)["jour"], f"{run_folder(spark, name)}/jour"), partitions)
     weeks = payroll.weekly(days, rules)
     return days, weeks, payroll.monthly(weeks), payroll.zones(days)
 
