@@ -118,10 +118,13 @@ def document_inputs(spark: SparkSession, folder: str, rules: PayrollRules, name:
 
     The daily table feeds all three units, so it is written once to the
     shared folder and the weekly, monthly and zone tables are built from it.
-    It is split by employee into a few partitions per core of the cluster, so
-    documents are gathered and drawn by every core, however small the table.
+    It is split by employee into at least two partitions per core of the
+    cluster, so documents are gathered and drawn by every core however small
+    the table, and at least ``spark.sql.shuffle.partitions``, so partitions of
+    a large table stay as small as the session sizes its shuffles.
     """
-    partitions = 2 * spark.sparkContext.defaultParallelism
+    partitions = max(2 * spark.sparkContext.defaultParallelism,
+                     int(spark.conf.get("spark.sql.shuffle.partitions")))
     days = payroll.by_employee(
         written_copy(_tables(spark, folder, rules)["jour"], f"{run_folder(spark, name)}/jour"), partitions)
     weeks = payroll.weekly(days, rules)
