@@ -12,9 +12,11 @@ corpus repeats is therefore never what brings two texts together, unless they
 have little else.
 
 Texts with equal shingle sets are one class from the start. In a short list
-all pairs are compared. In a long one, every member is compared with one hub;
-members that this leaves in different components are compared with further
-hubs while that joins components, and at last with each other.
+all pairs are compared. In a long one every member is compared with a hub, the
+member whose hashes are the most common and which is thus nearest to what the
+list shares. Members that this leaves outside the hub's component are compared
+with all others of that hub, on whole shingle sets and in blocks of bounded
+size, and only links leave a block.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronopaie.executors import ship
-from chronopaie.llm import members, text
+from chronopaie.llm import blocks, members, text
 from chronopaie.llm.components import connected_components
 from chronopaie.llm.members import marked_bits, may_hold
 from chronopaie.llm.storage import Workspace
@@ -37,8 +39,8 @@ from chronopaie.llm.storage import Workspace
 SKETCH = 32
 #: Lists of up to this many texts are compared pair by pair.
 SHORT_LIST = 16
-#: Further hubs that the members of a long list are compared with before all that are still apart meet.
-HUB_TURNS = 3
+#: Texts on either side of a block of comparisons.
+BLOCK = 256
 
 
 def least_overlap(percent: int, sketch: int = SKETCH) -> int:
@@ -88,7 +90,7 @@ def _verified(batches: Iterator[pa.RecordBatch], size: int, percent: int,
 
 
 def _listed(sketches: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """Inverted lists ``(value, id, n_shingles)`` of each text's rarest retained hashes."""
+    """Inverted lists of each text's rarest retained hashes, with how many ``texts`` retain the hash."""
     values = sketches.select("id", "n_shingles", F.size("sketch").alias("kept"), F.explode("sketch").alias("value"))
     shared = work.written(values.groupBy("value").agg(F.count("*").alias("texts")).filter("texts > 1"), "shared-values")
     # a set so small that its union with any match fits a sketch is compared exactly
@@ -97,12 +99,13 @@ def _listed(sketches: DataFrame, percent: int, work: Workspace) -> DataFrame:
     return (
         values.join(shared, "value")
         .groupBy("id").agg(F.first("n_shingles").alias("n_shingles"), F.first("kept").alias("kept"),
+                           F.sum("texts").alias("commonness"),
                            F.array_sort(F.collect_list(F.struct("texts", "value"))).alias("common"))
         # values of one text only come first in the order of rarity and take up their places
         .withColumn("places", F.col("kept") - needed + 1 - (F.col("kept") - F.size("common")))
         .filter("places > 0")
-        .select("id", "n_shingles", F.explode(F.slice("common", 1, F.col("places").cast("int"))).alias("entry"))
-        .select("entry.value", "id", "n_shingles")
+        .select("id", "n_shingles", "commonness", F.explode(F.slice("common", 1, F.col("places").cast("int"))).alias("entry"))
+        .select("entry.*", "id", "n_shingles", "commonness")
     )
 
 
@@ -141,7 +144,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     text get equal results, and rows with a null id get a null component and
     aren't kept. Columns other than the two named are ignored.
     """
-    ship(text, members, __name__)
+    ship(blocks, text, members, __name__)
     work = Workspace(documents.sparkSession, "near-text")
     texts = documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
     sets = work.written(texts.mapInArrow(
@@ -162,60 +165,97 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         F.coalesce(F.col("id") == F.coalesce("component", "id"), F.lit(False)).alias("kept"))
 
 
-def _listed_texts(texts: DataFrame, lists: DataFrame, work: Workspace) -> DataFrame:
-    """Texts that stand in an inverted list, the only ones that a check of pairs may need."""
-    bitmap = texts.sparkSession.sparkContext.broadcast(marked_bits(lists, "id"))
+def _among(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Texts that may have one of ``ids``, picked without a shuffle; a few others pass too."""
+    bitmap = texts.sparkSession.sparkContext.broadcast(marked_bits(ids, "id"))
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(may_hold(bitmap.value, batch.column(0).to_numpy())))
 
-    return work.written(texts.filter("id IS NOT NULL").mapInArrow(listed, "id BIGINT, text STRING"), "listed-texts")
+    return texts.mapInArrow(picked, "id BIGINT, text STRING")
+
+
+def _compared(batches: Iterator[pa.RecordBatch], size: int, percent: int,
+              word_bytes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Links between the outside texts of each block and all of its texts, in different components."""
+    for piece in blocks.pieces(batches, 3):
+        sets = []
+        for run in text.runs(piece.column(7)):
+            found = text.words(run, word_bytes)
+            sets += [text.shingles(found.hashes[a:b], size) for a, b in zip(found.bounds[:-1], found.bounds[1:], strict=True)]
+        outside = piece.column(3).to_numpy(zero_copy_only=False)
+        left, right = np.flatnonzero(outside), np.flatnonzero(~outside)
+        if not len(left) or not len(right):
+            continue
+        counts = piece.column(6).to_numpy()
+        owner = np.repeat(np.arange(len(sets)), [len(own) for own in sets])
+        _, number, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        several = times[number] > 1
+        owner, number = owner[several], np.unique(number[several], return_inverse=True)[1]
+        order = np.argsort(number, kind="stable")
+        owner, number = owner[order], number[order]
+        shared = np.zeros((len(left), len(right)), np.float32)
+        for first in range(0, number[-1] + 1 if len(number) else 0, 4096):
+            part = slice(*np.searchsorted(number, (first, first + 4096)))
+            has = np.zeros((len(sets), 4096), np.float32)
+            has[owner[part], number[part] - first] = 1
+            shared += has[left] @ has[right].T
+        roots, ids = piece.column(5).to_numpy(), piece.column(4).to_numpy()
+        alike = (100 * shared >= percent * (counts[left][:, None] + counts[right] - shared)) & (
+            roots[left][:, None] != roots[right])
+        a, b = np.nonzero(alike)
+        yield pa.RecordBatch.from_arrays([pa.array(ids[left[a]]), pa.array(ids[right[b]])], names=["a", "b"])
+
+
+def _rest(placed: DataFrame, texts: DataFrame, size: int, percent: int, word_bytes: np.ndarray,
+          work: Workspace) -> DataFrame:
+    """Links of members of long lists that are outside the component of their hub."""
+    crowd = work.written(placed.groupBy("hub", "id").agg(
+        F.first("n_shingles").alias("n_shingles"), F.first("root").alias("root"),
+        F.first(F.col("root") != F.col("hub_root")).alias("outside")), "crowds")
+    sizes = work.written(
+        crowd.groupBy("hub").agg(F.count("*").alias("all"), F.count_if("outside").alias("out")).filter("out > 0")
+        .select("hub", F.ceil(F.col("all") / BLOCK).cast("int").alias("all"), F.ceil(F.col("out") / BLOCK).cast("int").alias("out")),
+        "crowd-sizes")
+    crowd = crowd.join(sizes, "hub")
+    block = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    columns = ["hub", "low", "high", "left", "id", "root", "n_shingles"]
+    outside = crowd.filter("outside").withColumn("low", block("out")).withColumn("high", every("all")).withColumn("left", F.lit(True))
+    others = crowd.withColumn("high", block("all")).withColumn("low", every("out")).withColumn("left", F.lit(False))
+    rows = work.written(outside.select(*columns).unionByName(others.select(*columns)), "blocks")
+    return work.written(
+        rows.join(texts, "id").select(*columns, "text").repartition("hub", "low", "high")
+        .sortWithinPartitions("hub", "low", "high")
+        .mapInArrow(lambda batches: _compared(batches, size, percent, word_bytes), "a BIGINT, b BIGINT"), "links-of-the-rest")
 
 
 def _components(sketches: DataFrame, texts: DataFrame, size: int, percent: int,
                 word_bytes: np.ndarray, work: Workspace) -> DataFrame:
     """Roots of all documents that link with a smaller one."""
     lists = work.written(_listed(sketches, percent, work), "lists")
-    hubs = work.written(lists.groupBy("value").agg(
-        F.count("*").alias("members"), F.min(F.struct("id", "n_shingles")).alias("hub")).filter("members > 1"), "hubs")
-    lists = work.written(lists.join(hubs.select("value", "members"), "value"), "shared-lists")
-    texts = _listed_texts(texts, lists, work)
-
-    def links_among(pairs: DataFrame) -> DataFrame:
-        pairs = (pairs.filter("a <> b").filter(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        return _links(pairs, sketches, texts, size, percent, word_bytes, work)
-
-    def entry(side: str) -> list:
-        return [F.col("id").alias(side), F.col("n_shingles").alias(f"n_{side}")]
-
-    member = lists.select("value", *entry("a"))
-    hub = hubs.select("value", "hub.*").select("value", *entry("b"))
-    short = lists.filter(F.col("members").between(3, SHORT_LIST))
-    links = links_among(member.join(hub, "value").unionByName(
-        short.select("value", *entry("a")).join(short.select("value", *entry("b")), "value").filter("a < b")))
-    roots = connected_components(links, work)
-
-    long_lists = lists.filter(F.col("members") > SHORT_LIST)
-    for turn in range(1, HUB_TURNS + 2):
-        placed = work.written(long_lists.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
-            "value", "id", "n_shingles", F.coalesce("root", "id").alias("root")), "placed")
-        # lists whose members are still in different components, each with another hub every turn
-        apart = work.written(
-            placed.groupBy("value").agg(
-                F.min("root").alias("low"), F.max("root").alias("high"),
-                F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id", "n_shingles", "root")).alias("hub"))
-            .filter("low < high"), "lists-apart")
-        if apart.isEmpty():
-            break
-        others = apart.select("value", "hub.*") if turn <= HUB_TURNS else placed.join(
-            apart.select("value"), "value", "left_semi")
-        more = links_among(
-            placed.select("value", *entry("a"), F.col("root").alias("root_a"))
-            .join(others.select("value", *entry("b"), F.col("root").alias("root_b")), "value")
-            .filter("root_a <> root_b"))
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            roots = connected_components(links, work)
-    return roots
+    texts = work.written(_among(texts.filter("id IS NOT NULL"), lists), "listed-texts")
+    short, long = lists.filter(F.col("texts") <= SHORT_LIST), lists.filter(F.col("texts") > SHORT_LIST)
+    hubs = work.written(long.groupBy("value").agg(
+        F.max(F.struct("commonness", (-F.col("id")).alias("first"), "n_shingles")).alias("hub")
+    ).select("value", (-F.col("hub.first")).alias("b"), F.col("hub.n_shingles").alias("n_b")), "hubs")
+
+    one = F.col("id").alias("a"), F.col("n_shingles").alias("n_a")
+    other = F.col("id").alias("b"), F.col("n_shingles").alias("n_b")
+    pairs = (
+        short.select("value", *one).join(short.select("value", *other), "value").filter("a < b")
+        .unionByName(long.select("value", *one).join(hubs, "value").filter("a <> b"))
+        .filter(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    roots = connected_components(_links(pairs, sketches, texts, size, percent, word_bytes, work), work)
+
+    root_of = lambda node, name: roots.select(F.col("node").alias(node), F.col("root").alias(name))
+    placed = (
+        long.join(hubs.select("value", F.col("b").alias("hub")), "value").join(root_of("id", "root"), "id", "left")
+        .join(root_of("hub", "hub_root"), "hub", "left")
+        .withColumn("root", F.coalesce("root", "id")).withColumn("hub_root", F.coalesce("hub_root", "hub")))
+    more = _rest(placed, texts, size, percent, word_bytes, work)
+    if more.isEmpty():
+        return roots
+    return connected_components(more.unionByName(roots.toDF("a", "b")), work)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronopaie.executors import ship
-from chronopaie.llm import text
+from chronopaie.llm import blocks, text
 from chronopaie.llm.components import connected_components
 from chronopaie.llm.storage import Workspace
 
@@ -96,7 +96,7 @@ def _counted(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Iterator[
             yield pa.RecordBatch.from_arrays([pa.array(lists), pa.array(members)], names=["list", "members"])
 
 
-def _entries(batches: Iterator[pa.RecordBatch], pivots: np.ndarray | None, blocks: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _entries(batches: Iterator[pa.RecordBatch], pivots: np.ndarray | None, cuts_of: np.ndarray) -> Iterator[pa.RecordBatch]:
     """A row for each vector, list and pair of blocks that it takes part in."""
     for whole in batches:
         for at in range(0, len(whole), 1000):
@@ -108,7 +108,7 @@ def _entries(batches: Iterator[pa.RecordBatch], pivots: np.ndarray | None, block
                 near = _nearest(unit, pivots)
                 lists = _lists_of(near)
             row, own = np.repeat(np.arange(len(batch)), lists.shape[1]), lists.ravel()
-            cuts = blocks[own]
+            cuts = cuts_of[own]
             block = (text.mixed(batch.column(0).to_numpy().view(np.uint64))[row] % cuts.astype(np.uint64)).astype(np.int32)
             entry = np.repeat(np.arange(len(row)), cuts)
             other = (np.arange(len(entry)) - np.repeat(np.cumsum(cuts) - cuts, cuts)).astype(np.int32)
@@ -120,27 +120,11 @@ def _entries(batches: Iterator[pa.RecordBatch], pivots: np.ndarray | None, block
                 names=["list", "low", "high", "block", "id", "copies", "vector", "near"])
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted batches cut anew so that each piece holds all rows of one list and pair of blocks."""
-    rest = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch] if rest is None else [rest, batch]).combine_chunks()
-        if not len(table):
-            continue
-        rows = table.to_batches()[0]
-        keys = np.stack([rows.column(i).to_numpy().astype(np.int64) for i in range(3)])
-        cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1)]
-        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            if b - a > 1:
-                yield rows.slice(a, b - a)
-        rest = rows.slice(cuts[-1])
-    if rest is not None and len(rest) > 1:
-        yield rest
-
-
 def _linked(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     """Links that each piece adds to a vector's count, and a smaller vector that it connects it to."""
-    for piece in _pieces(batches):
+    for piece in blocks.pieces(batches, 3):
+        if len(piece) < 2:
+            continue
         ids = piece.column(4).to_numpy()
         unit = _matrix(piece.column(6))
         a, b = np.nonzero(np.triu(unit @ unit.T >= least, 1))
@@ -193,7 +177,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
     with a null id link with nothing and aren't kept. Rows that repeat an id
     count as vectors of their own. Other columns are ignored.
     """
-    ship(text, __name__)
+    ship(blocks, text, __name__)
     work = Workspace(vectors.sparkSession, "near-vectors")
     given = vectors.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).alias("vector"))
     sizes = given.groupBy(F.size("vector").alias("size")).count().filter("size > 0").orderBy(F.desc("count"), "size")
@@ -230,16 +214,16 @@ def _links(distinct: DataFrame, least: float, kind: str) -> DataFrame:
     count = distinct.count()
     pivots = _pivots(distinct, count) if count > BLOCK else None
     if pivots is not None and len(pivots) > NEAREST:
-        blocks = np.ones(len(pivots) * (len(pivots) - 1) // 2, np.int64)
+        cuts_of = np.ones(len(pivots) * (len(pivots) - 1) // 2, np.int64)
         # at most one row for each pair of pivots comes back
         long = distinct.select("vector").mapInArrow(
             lambda batches: _counted(batches, pivots), "list BIGINT, members BIGINT"
         ).groupBy("list").agg(F.sum("members").alias("members")).filter(F.col("members") > BLOCK).toArrow()
-        blocks[long["list"].to_numpy()] = -(-long["members"].to_numpy() // BLOCK)
+        cuts_of[long["list"].to_numpy()] = -(-long["members"].to_numpy() // BLOCK)
     else:
-        pivots, blocks = None, np.array([max(1, -(-count // BLOCK))])
+        pivots, cuts_of = None, np.array([max(1, -(-count // BLOCK))])
     entries = distinct.mapInArrow(
-        lambda batches: _entries(batches, pivots, blocks),
+        lambda batches: _entries(batches, pivots, cuts_of),
         f"list BIGINT, low INT, high INT, block INT, id BIGINT, copies BIGINT, vector {kind}, near BINARY")
     return (entries.repartition("list", "low", "high").sortWithinPartitions("list", "low", "high")
             .mapInArrow(lambda batches: _linked(batches, least), "id BIGINT, links BIGINT, root BIGINT"))
