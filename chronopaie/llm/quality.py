@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from chronopaie.executors import ship
 from chronopaie.llm import text, training
 from chronopaie.llm.storage import given_rows, with_results
-from chronopaie.llm.training import Adam, labelled_sample
+from chronopaie.llm.training import Adam, labelled_texts
 
 PASSAGE = 64
 HIDDEN = 16
@@ -153,16 +153,16 @@ def _scored(batches: Iterator[pa.RecordBatch], w: dict[str, np.ndarray]) -> Iter
             names=["id", *batch.schema.names[2:], "score"])
 
 
-def quality_model(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+def quality_model(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                   label_column: str = "quality", *, texts_each: int = 6000) -> dict[str, np.ndarray] | None:
-    """Train on about ``texts_each`` texts of each label (0 and 1); None if there are no labelled rows.
+    """Train on about ``texts_each`` texts of each label (0 and 1); None if no document has a label.
 
     Each text counts by how many of its label the sample stands for, so
     scores keep the shares that the labels have.
     """
     ship(text, training, __name__)
-    sample, shares = labelled_sample(labelled, id_column, label_column, texts_each)
-    rows = sample.select(F.col(label_column).cast("int").alias("label"), F.col(text_column).alias("text")).mapInArrow(
+    sample, shares = labelled_texts(documents, labels, id_column, text_column, label_column, texts_each)
+    rows = sample.select("label", "text").mapInArrow(
         _described, "label INT, features ARRAY<FLOAT>").toArrow().combine_chunks()
     if not len(rows):
         return None

@@ -45,24 +45,23 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
                        _digest(F.array_join("items", ",")).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
-def _labelled(spark: SparkSession, folder: str, label: str) -> DataFrame:
-    """Documents with their label, without those held out from training."""
-    labels = read_table(spark, folder, "labels").filter(~held_out("doc_id", 4, 2)).select("doc_id", label)
-    return read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
+def _training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels of the documents that aren't held out from training."""
+    return read_table(spark, folder, "labels").filter(~held_out("doc_id", 4, 2))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document."""
-    scored = quality.score_quality(read_table(spark, folder, "documents"),
-                                   quality.quality_model(_labelled(spark, folder, "quality")))
+    documents = read_table(spark, folder, "documents")
+    scored = quality.score_quality(documents, quality.quality_model(documents, _training_labels(spark, folder)))
     return scored.select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), "score",
                          (F.col("score") >= GOOD).cast("int").alias("predicted"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, with the labelled examples nearest to it."""
-    scored = toxicity.score_toxicity(read_table(spark, folder, "documents"),
-                                     toxicity.toxicity_index(_labelled(spark, folder, "toxic")))
+    documents = read_table(spark, folder, "documents")
+    scored = toxicity.score_toxicity(documents, toxicity.toxicity_index(documents, _training_labels(spark, folder)))
     return scored.select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), "score",
                          (F.col("score") >= TOXIC).cast("int").alias("predicted"), "evidence")
 

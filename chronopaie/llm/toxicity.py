@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from chronopaie.executors import ship
 from chronopaie.llm import members, text, training
-from chronopaie.llm.training import labelled_sample
+from chronopaie.llm.storage import Workspace
+from chronopaie.llm.training import labelled_texts
 
 STEMS = (4, 5, 6)
 NEIGHBOURS = 15
@@ -122,9 +123,9 @@ def _unit(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return weights / np.maximum(np.sqrt((weights * weights).sum(1, keepdims=True)), 1e-12)
 
 
-def toxicity_index(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+def toxicity_index(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    label_column: str = "toxic", *, texts_each: int = 5000) -> Index | None:
-    """Index about ``texts_each`` labelled texts of each label (0 and 1); None if there are no labelled rows.
+    """Index about ``texts_each`` labelled texts of each label (0 and 1); None if no document has a label.
 
     The vocabulary holds at most ``MOST_TERMS`` terms, each in one of a hundred
     toxic examples (and in five at the least), at five times the rate of
@@ -132,9 +133,8 @@ def toxicity_index(labelled: DataFrame, id_column: str = "doc_id", text_column:
     much-copied toxic text would look toxic.
     """
     ship(text, members, training, __name__)
-    sample, shares = labelled_sample(labelled, id_column, label_column, texts_each)
-    sample = sample.select(F.col(id_column).cast("bigint").alias("id"), F.col(label_column).cast("int").alias("label"),
-                           F.col(text_column).alias("text"))
+    sample, shares = labelled_texts(documents, labels, id_column, text_column, label_column, texts_each)
+    sample = Workspace(documents.sparkSession, "toxicity").written(sample.withColumn("id", F.col("id").cast("bigint")), "examples")
     listed = sample.select("label", "text").mapInArrow(_listed, "label INT, copy BIGINT, terms ARRAY<BIGINT>"
                                                        ).dropDuplicates(["label", "copy"])
     total = {row["label"]: row["texts"] for row in listed.groupBy("label").agg(F.count("*").alias("texts")).collect()}

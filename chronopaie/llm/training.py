@@ -25,6 +25,19 @@ def labelled_sample(rows: DataFrame, id_column: str, label_column: str, rows_eac
     return labelled.filter(place < share), shares
 
 
+def labelled_texts(documents: DataFrame, labels: DataFrame, id_column: str, text_column: str, label_column: str,
+                   rows_each: int) -> tuple[DataFrame, dict]:
+    """``id, label, text`` of a labelled sample (see ``labelled_sample``).
+
+    Only labels are sampled and counted, and the sample, whose size
+    ``rows_each`` bounds, is sent to the documents; these aren't shuffled.
+    """
+    sample, shares = labelled_sample(labels, id_column, label_column, rows_each)
+    chosen = F.broadcast(sample.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")))
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    return texts.join(chosen, "id").select("id", "label", "text"), shares
+
+
 class Adam:
     """Adaptive gradient steps over a dict of arrays, in place."""
 

@@ -25,8 +25,7 @@ JUNK = 0.7
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are likely junk, as labelled documents tell."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality")
-    model = quality.quality_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = quality.quality_model(docs, read_table(spark, sf_dir, "labels"))
     return quality.score_quality(docs, model, whole_rows=True).filter(F.col("score") > 1 - JUNK).select("row.*")
 
 
