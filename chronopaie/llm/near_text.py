@@ -121,6 +121,7 @@ def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, size: int, p
         pairs.join(side(sketches, "a", "sketch"), "a").join(side(sketches, "b", "sketch"), "b")
         .filter(shared >= F.least(F.lit(least_overlap(percent)), F.ceil(F.size(union) * percent / 100)))
         .select("a", "b"), "likely-pairs")
+    texts = _among(texts, likely.select(F.explode(F.array("a", "b")).alias("id")))
     both = likely.join(side(texts, "a", "text"), "a").join(side(texts, "b", "text"), "b")
     return work.written(
         both.select("a", "b", "text_a", "text_b").mapInArrow(
@@ -226,7 +227,7 @@ def _rest(placed: DataFrame, texts: DataFrame, size: int, percent: int, word_byt
     others = crowd.withColumn("high", block("all")).withColumn("low", every("out")).withColumn("left", F.lit(False))
     rows = work.written(outside.select(*columns).unionByName(others.select(*columns)), "blocks")
     return work.written(
-        rows.join(texts, "id").select(*columns, "text").repartition("hub", "low", "high")
+        rows.join(_among(texts, rows), "id").select(*columns, "text").repartition("hub", "low", "high")
         .sortWithinPartitions("hub", "low", "high")
         .mapInArrow(lambda batches: _compared(batches, size, percent, word_bytes), "a BIGINT, b BIGINT"), "links-of-the-rest")
 
