@@ -16,7 +16,7 @@ from chronopaie.operators import quality
 from chronopaie.operators.prepare import prepare
 from chronopaie.plans import payroll, reports
 from chronopaie.plans.ingest import ingest_workbooks
-from chronopaie.plans.load import current_entries, refresh_all, refresh_dimension
+from chronopaie.plans.load import current_dimension, current_entries, refresh_all, refresh_dimension
 from chronopaie.rules import DEFAULT_RULES, PayrollRules
 from chronopaie.schema import CHANTIERS, EMPLOYES
 from chronopaie.sources.tables import MonthlyTable, VersionedTable, read_table, run_folder, written_copy
@@ -63,8 +63,9 @@ def namesake_employees(spark: SparkSession, folder: str) -> DataFrame:
 def _tables(spark: SparkSession, folder: str, rules: PayrollRules) -> dict[str, DataFrame]:
     entries = current_entries(read_table(spark, folder, "pointages"),
                               read_table(spark, folder, "pointages_corrections"))
-    return payroll.payroll_tables(entries, read_table(spark, folder, "employes"),
-                                  read_table(spark, folder, "chantiers"), rules)
+    staff = current_dimension(read_table(spark, folder, "employes"), read_table(spark, folder, "employes_maj"), EMPLOYES)
+    sites = current_dimension(read_table(spark, folder, "chantiers"), read_table(spark, folder, "chantiers_maj"), CHANTIERS)
+    return payroll.payroll_tables(entries, staff, sites, rules)
 
 
 def daily_timesheet(spark: SparkSession, folder: str, rules: PayrollRules = DEFAULT_RULES) -> DataFrame:
@@ -108,7 +109,7 @@ def incremental_workbook_refresh(spark: SparkSession, folder: str) -> DataFrame:
     work = run_folder(spark, "refresh")
     store = MonthlyTable(spark, f"{work}/pointages")
     for _ in range(2):
-        files = stored_workbooks(spark, folder, "classeurs.parquet", files_per_batch=1)
+        files = stored_workbooks(spark, f"{folder.rstrip('/')}/classeurs.parquet", files_per_batch=1)
         start_workbook_refresh(files, store, f"{work}/batches", f"{work}/checkpoint").awaitTermination()
     return store.read()
 

@@ -26,7 +26,8 @@ def grouped(
 
     ``how`` is ``sum``, ``min``, ``max``, ``count`` or ``mean``, or any
     ``Column -> Column`` aggregate, including a grouped-aggregate pandas UDF.
-    Each output column keeps the name of its input.
+    Each output column keeps the name of its input. Rows with a null key belong
+    to no group and are left out.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     values = [values] if isinstance(values, str) else list(values)
@@ -37,4 +38,4 @@ def grouped(
         aggs = [fn(v).alias(v) for v in values]
     else:
         aggs = [how(F.col(v)).alias(v) for v in values]
-    return df.groupBy(*keys).agg(*aggs)
+    return df.dropna(subset=keys).groupBy(*keys).agg(*aggs)

@@ -124,6 +124,6 @@ UNION ALL SELECT 'controle', 'pointages', 'employe inconnu', count(*) FROM entri
   WHERE id_employe NOT IN (SELECT id FROM staff)
 UNION ALL SELECT 'controle', 'pointages', 'chantier inconnu', count(*) FROM entries
   WHERE id_chantier <> 'abs' AND id_chantier NOT IN (SELECT id FROM sites)
-UNION ALL SELECT 'controle', 'pointages', 'employe sans pointage', count(*) FROM staff
+UNION ALL SELECT 'controle', 'pointages', 'employe sans heures', count(*) FROM staff
   WHERE id NOT IN (SELECT id_employe FROM entries)
 """

@@ -54,14 +54,15 @@ def ingest_decoded(
     """Validate decoded workbook rows, quarantine failures and upsert the rest.
 
     ``quarantine`` is a folder; unreadable files go to ``fichiers`` and
-    rejected rows to ``lignes`` beneath it, appended on every run.
+    rejected rows to ``lignes`` beneath it. They replace those of an earlier
+    attempt at the same batch, so a replay leaves one copy.
     """
     bad_files = decoded.where(F.col("erreur").isNotNull()).select("source_file", "loaded_at", "erreur")
     checked = decoded.where(F.col("erreur").isNull()).drop("erreur").withColumn("motif", row_problem(rules))
     bad_rows = checked.where(F.col("motif").isNotNull())
     good = checked.where(F.col("motif").isNull()).drop("motif", "defauts")
-    bad_files.write.mode("append").parquet(f"{quarantine}/fichiers")
-    bad_rows.write.mode("append").parquet(f"{quarantine}/lignes")
+    bad_files.write.mode("overwrite").parquet(f"{quarantine}/fichiers")
+    bad_rows.write.mode("overwrite").parquet(f"{quarantine}/lignes")
     refreshed: RefreshResult = refresh_entries(store, good, on_duplicate="last")
     return IngestResult(refreshed.table, bad_files, bad_rows, refreshed.audit)
 

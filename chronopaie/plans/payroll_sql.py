@@ -1,7 +1,7 @@
 """The payroll tables restated in plain SQL (DuckDB dialect).
 
-The texts read ``pointages``, ``pointages_corrections``, ``employes`` and
-``chantiers`` as views and return the rows of the job of the same name, with
+The texts read ``pointages``, ``employes``, ``chantiers`` and their later
+batches as views and return the rows of the job of the same name, with
 the default rules (meal from 5 hours, overtime above 35 hours a week, weeks
 split at month ends). Tests compare them with the DataFrame plans.
 """
@@ -29,10 +29,17 @@ WITH landed AS (
                                           source_row DESC) AS rn
     FROM prepared) WHERE rn = 1
 ), sites AS (
-  SELECT id_chantier AS site, max(zone) AS zone FROM chantiers GROUP BY 1
+  SELECT coalesce(id_chantier, '0') AS site, max(zone) AS zone FROM (
+    SELECT id_chantier, zone FROM chantiers c WHERE NOT EXISTS (
+      SELECT 1 FROM chantiers_maj m WHERE m.id_chantier IS NOT DISTINCT FROM c.id_chantier)
+    UNION ALL SELECT id_chantier, zone FROM chantiers_maj) GROUP BY 1
 ), roster AS (
   SELECT id_employe, coalesce(min(prenom), '0') AS prenom, coalesce(min(nom), '0') AS nom
-  FROM employes WHERE id_employe IS NOT NULL GROUP BY id_employe
+  FROM (
+    SELECT id_employe, prenom, nom FROM employes e WHERE NOT EXISTS (
+      SELECT 1 FROM employes_maj m WHERE m.id_employe IS NOT DISTINCT FROM e.id_employe)
+    UNION ALL SELECT id_employe, prenom, nom FROM employes_maj)
+  WHERE id_employe IS NOT NULL GROUP BY id_employe
 ), days AS (
   SELECT e.id_employe, e.date,
          coalesce(sum(e.nb_heure), 0.0) AS heures,

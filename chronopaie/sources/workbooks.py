@@ -152,7 +152,10 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     """
     ship(xlsx, __name__)
     landed = "modified" if "modified" in files.columns else "modificationTime"
-    inputs = files.select("path", "content", F.col(landed).cast("timestamp").alias("loaded_at"))
+    # dealt out by path, so that a table in few splits still keeps every core busy
+    inputs = files.select("path", "content", F.col(landed).cast("timestamp").alias("loaded_at")).repartition(
+        max(files.sparkSession.sparkContext.defaultParallelism,
+            int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "path")
     return inputs.mapInArrow(_decode_batches, DECODED_SCHEMA)
 
 

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import math
 import re
 import zipfile
+import zlib
 from xml.etree import ElementTree as ET
 
 MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -38,6 +40,16 @@ def column_index(ref: str) -> int:
     return index - 1
 
 
+# What reading a damaged file can raise: broken archives and streams, unknown
+# compression or encryption, malformed XML, numbers and references.
+DAMAGE = (zipfile.BadZipFile, zlib.error, NotImplementedError, RuntimeError, EOFError, OSError, ET.ParseError,
+          LookupError, ValueError, OverflowError, AttributeError)
+
+# Cell texts that spreadsheets and their exports write for a missing value.
+MISSING = {"", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A",
+           "NA", "NULL", "NaN", "None", "n/a", "nan", "null"}
+
+
 def _text(node: ET.Element | None) -> str:
     return "" if node is None else "".join(t.text or "" for t in node.iter(f"{MAIN}t"))
 
@@ -72,70 +84,63 @@ def read_cells(content: bytes) -> tuple[list[tuple[int, dict[int, object]]], boo
     absent. Raises ``UnreadableWorkbook`` for anything that is not a workbook.
     """
     try:
-        z = zipfile.ZipFile(io.BytesIO(content))
-        path, date1904 = _first_sheet_path(z)
-        strings = _shared_strings(z)
-        sheet = ET.fromstring(z.read(path))
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, EOFError, ValueError) as err:
+        with zipfile.ZipFile(io.BytesIO(content)) as z:
+            path, date1904 = _first_sheet_path(z)
+            strings = _shared_strings(z)
+            sheet = ET.fromstring(z.read(path))
+        numbered = [(int(row.get("r", position)), _row_cells(row, strings))
+                    for position, row in enumerate(sheet.iter(f"{MAIN}row"), start=1)]
+    except DAMAGE as err:
         raise UnreadableWorkbook(f"{type(err).__name__}: {err}") from err
-    rows = []
-    for position, row in enumerate(sheet.iter(f"{MAIN}row"), start=1):
-        number = int(row.get("r", position))
-        cells: dict[int, object] = {}
-        for column, cell in enumerate(row.iter(f"{MAIN}c")):
-            ref = cell.get("r")
-            if ref:
-                column = column_index(ref)
-            kind = cell.get("t", "n")
-            raw = cell.find(f"{MAIN}v")
-            if kind == "inlineStr":
-                value: object = _text(cell.find(f"{MAIN}is"))
-            elif raw is None or raw.text is None:
-                continue
-            elif kind == "s":
-                value = strings[int(raw.text)]
-            elif kind in ("str", "e", "d"):
-                value = raw.text
-            elif kind == "b":
-                value = raw.text.strip() == "1"
-            else:
-                value = float(raw.text)
-            if value == "":
-                continue
+    return [(number, cells) for number, cells in numbered if cells], date1904
+
+
+def _row_cells(row: ET.Element, strings: list[str]) -> dict[int, object]:
+    """Values of one sheet row by column, blank cells and missing-value markers left out."""
+    cells: dict[int, object] = {}
+    for column, cell in enumerate(row.iter(f"{MAIN}c")):
+        ref = cell.get("r")
+        if ref:
+            column = column_index(ref)
+        kind = cell.get("t", "n")
+        raw = cell.find(f"{MAIN}v")
+        if kind == "inlineStr":
+            value: object = _text(cell.find(f"{MAIN}is"))
+        elif raw is None or raw.text is None:
+            continue
+        elif kind == "s":
+            value = strings[int(raw.text)]
+        elif kind in ("str", "e", "d"):
+            value = raw.text
+        elif kind == "b":
+            value = raw.text.strip() == "1"
+        else:
+            value = float(raw.text)
+        if not (isinstance(value, str) and value.strip() in MISSING):
             cells[column] = value
-        if cells:
-            rows.append((number, cells))
-    return rows, date1904
+    return cells
 
 
 # Typing of one cell: (value, problem). A problem means the cell held something
 # that is not a value of the column's type; the value is then None.
 
 def to_long(value: object) -> tuple[int | None, bool]:
-    if isinstance(value, bool):
-        return int(value), False
-    if isinstance(value, float):
-        return (int(value), False) if value.is_integer() else (None, True)
-    text = str(value).strip()
-    if not text:
-        return None, False
-    try:
-        number = float(text.replace(",", "."))
-    except ValueError:
+    """A whole number that 64 bits hold."""
+    number, bad = to_double(value)
+    if number is None:
+        return None, bad
+    if not number.is_integer() or not -(2.0**63) <= number < 2.0**63:
         return None, True
-    return (int(number), False) if number.is_integer() else (None, True)
+    return int(number), False
 
 
 def to_double(value: object) -> tuple[float | None, bool]:
-    if isinstance(value, (bool, float)):
-        return float(value), False
-    text = str(value).strip()
-    if not text:
-        return None, False
+    """A finite number, typed as such or as text with a decimal point or comma."""
     try:
-        return float(text.replace(",", ".")), False
+        number = float(value if isinstance(value, (bool, float)) else str(value).strip().replace(",", "."))
     except ValueError:
         return None, True
+    return (number, False) if math.isfinite(number) else (None, True)
 
 
 def to_text(value: object) -> tuple[str | None, bool]:
@@ -147,24 +152,28 @@ def to_text(value: object) -> tuple[str | None, bool]:
     return str(value), False
 
 
-_DATE_FORMATS = ("%Y-%m-%d", "%Y-%m-%dT%H:%M:%S", "%Y-%m-%d %H:%M:%S", "%d/%m/%Y", "%d-%m-%Y")
+_FRENCH_DATES = ("%d/%m/%Y", "%d-%m-%Y")
 
 
 def to_date(value: object, date1904: bool) -> tuple[dt.date | None, bool]:
-    """A serial day number in the workbook's date system, or an ISO or French date text."""
+    """A serial day number in the workbook's date system, or an ISO or French date text, time included or not."""
     if isinstance(value, float):
-        serial = int(value)
-        if date1904:
-            return EPOCH_1904 + dt.timedelta(days=serial), False
-        if serial < 61:  # before the 1900 system's phantom 29 February
-            return EPOCH_1900 + dt.timedelta(days=serial + 1), False
-        return EPOCH_1900 + dt.timedelta(days=serial), False
+        try:
+            serial = int(value)
+            if date1904:
+                return EPOCH_1904 + dt.timedelta(days=serial), False
+            # before the 1900 system's phantom 29 February
+            return EPOCH_1900 + dt.timedelta(days=serial + (serial < 61)), False
+        except (OverflowError, ValueError):
+            return None, True
     text = str(value).strip()
-    if not text:
-        return None, False
-    for fmt in _DATE_FORMATS:
+    try:
+        return dt.datetime.fromisoformat(text).date(), False
+    except ValueError:
+        pass
+    for fmt in _FRENCH_DATES:
         try:
-            return dt.datetime.strptime(text[:19], fmt).date(), False
+            return dt.datetime.strptime(text, fmt).date(), False
         except ValueError:
             continue
     return None, True

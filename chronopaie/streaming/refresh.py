@@ -33,16 +33,14 @@ def landed_workbooks(spark: SparkSession, landing: str, files_per_batch: int | N
     return reader.load(landing)
 
 
-def stored_workbooks(spark: SparkSession, folder: str, glob: str = "*.parquet",
-                     files_per_batch: int | None = None) -> DataFrame:
+def stored_workbooks(spark: SparkSession, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of workbook rows (``path, modified, length, content``) from the
-    Parquet files matching ``glob`` that land anywhere under ``folder``."""
-    reader = (spark.readStream.schema(WORKBOOK_FILE_SCHEMA)
-              .option("pathGlobFilter", glob)
-              .option("recursiveFileLookup", "true"))
+    Parquet table ``table``: one file, or a folder that part files land in."""
+    reader = spark.readStream.schema(WORKBOOK_FILE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # as a pattern, since the stream takes a plain path for a folder's
+    return reader.parquet(f"{table[:-1]}[{table[-1]}]")
 
 
 def start_workbook_refresh(

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from chronopaie import jobs
 from chronopaie.plans.ingest import ingest_workbooks
 from chronopaie.sources.tables import MonthlyTable, shared_dir
 from chronopaie.streaming.refresh import start_workbook_refresh, stored_workbooks
@@ -92,8 +93,8 @@ def test_correction_landing_alone_updates_only_its_keys(spark):
     assert stored(store.read()) == EXPECTED
 
 
-def _land(spark, landing, number, files):
-    files_df(spark, files).coalesce(1).write.parquet(f"{landing}/lot{number:03d}.parquet")
+def _land(spark, landing, files):
+    files_df(spark, files).coalesce(1).write.mode("append").parquet(landing)
 
 
 def test_stream_resumes_after_a_stop(spark):
@@ -103,17 +104,17 @@ def test_stream_resumes_after_a_stop(spark):
     store = MonthlyTable(spark, f"{work}/pointages")
 
     def run():
-        files = stored_workbooks(spark, landing, "*.parquet", files_per_batch=1)
+        files = stored_workbooks(spark, landing, files_per_batch=1)
         query = start_workbook_refresh(files, store, f"{work}/batches", f"{work}/checkpoint")
         query.awaitTermination()
         return query
 
-    _land(spark, landing, 1, FILES[:1])
+    _land(spark, landing, FILES[:1])
     run()
     assert stored(store.read()) == sorted([(1, JAN, "CH0000001", 7.0, 0, 1, 0), (2, JAN, "CH0000002", 6.0, 1, 0, 0),
                                            (6, JAN, "abs", 7.0, 0, 0, 0)])
-    _land(spark, landing, 2, FILES[1:2])
-    _land(spark, landing, 3, FILES[2:])
+    _land(spark, landing, FILES[1:2])
+    _land(spark, landing, FILES[2:])
     query = run()
     assert stored(store.read()) == EXPECTED
     batches = sorted(os.listdir(f"{work}/batches"))
@@ -123,3 +124,12 @@ def test_stream_resumes_after_a_stop(spark):
     assert sorted(os.listdir(f"{work}/batches")) == batches
     assert query.lastProgress is None or query.lastProgress["numInputRows"] == 0
     assert store.read().where(F.col("id_employe") == 1).first().nb_heure == 9.5
+
+
+def test_a_table_in_part_files_gives_the_rows_of_a_single_file(spark, sf0001):
+    folder = fresh(spark, "parts")
+    spark.read.parquet(f"{sf0001}/classeurs.parquet").repartition(3).write.parquet(f"{folder}/classeurs.parquet")
+    for job in (jobs.workbook_scan, jobs.incremental_workbook_refresh):
+        whole = job(spark, sf0001)
+        assert whole.count() > 0
+        assert whole.exceptAll(job(spark, folder).select(*whole.columns)).isEmpty()
