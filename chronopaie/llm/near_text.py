@@ -109,23 +109,24 @@ def _listed(sketches: DataFrame, percent: int, work: Workspace) -> DataFrame:
     )
 
 
-def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, size: int, percent: int,
-           word_bytes: np.ndarray, work: Workspace) -> DataFrame:
-    """The links among candidate ``pairs``: sketches first, then whole shingle sets."""
-    def side(df: DataFrame, name: str, column: str) -> DataFrame:
-        return df.select(F.col("id").alias(name), F.col(column).alias(f"{column}_{name}"))
+def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs that their sketches say may link."""
+    def side(name: str) -> DataFrame:
+        return sketches.select(F.col("id").alias(name), F.col("sketch").alias(f"sketch_{name}"))
 
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     shared = F.size(F.array_intersect(union, F.array_intersect("sketch_a", "sketch_b")))
-    likely = work.written(
-        pairs.join(side(sketches, "a", "sketch"), "a").join(side(sketches, "b", "sketch"), "b")
+    return (
+        pairs.join(side("a"), "a").join(side("b"), "b")
         .filter(shared >= F.least(F.lit(least_overlap(percent)), F.ceil(F.size(union) * percent / 100)))
-        .select("a", "b"), "likely-pairs")
-    texts = _among(texts, likely.select(F.explode(F.array("a", "b")).alias("id")))
-    both = likely.join(side(texts, "a", "text"), "a").join(side(texts, "b", "text"), "b")
-    return work.written(
-        both.select("a", "b", "text_a", "text_b").mapInArrow(
-            lambda batches: _verified(batches, size, percent, word_bytes), "a BIGINT, b BIGINT"), "verified-links")
+        .select("a", "b"))
+
+
+def _links(likely: DataFrame, texts: DataFrame, size: int, percent: int, word_bytes: np.ndarray) -> DataFrame:
+    """Pairs whose whole shingle sets are alike enough."""
+    first, second = (texts.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
+    return likely.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(
+        lambda batches: _verified(batches, size, percent, word_bytes), "a BIGINT, b BIGINT")
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", *,
@@ -152,14 +153,12 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         lambda batches: _sketched(batches, shingle_words, word_bytes),
         "id BIGINT, n_shingles BIGINT, digest BINARY, sketch ARRAY<BIGINT>"), "sets")
 
-    classes = work.written(sets.filter("digest IS NOT NULL AND id IS NOT NULL").groupBy("digest").agg(
-        F.min("id").alias("id")), "classes")
     sketches = work.written(
-        sets.join(classes, ["digest", "id"], "left_semi").dropDuplicates(["id", "digest"])
-        .select("id", "n_shingles", "sketch"), "sketches")
+        sets.filter("digest IS NOT NULL AND id IS NOT NULL").groupBy("digest")
+        .agg(F.min(F.struct("id", "n_shingles", "sketch")).alias("first")).select("digest", "first.*"), "classes")
     roots = _components(sketches, texts, shingle_words, percent, word_bytes, work)
 
-    placed = classes.select("digest", F.col("id").alias("node")).join(roots, "node", "left")
+    placed = sketches.select("digest", F.col("id").alias("node")).join(roots, "node", "left")
     found = placed.select("digest", F.coalesce("root", "node").alias("component"))
     return sets.join(found, "digest", "left").select(
         F.col("id").alias(id_column), "n_shingles", F.coalesce("component", "id").alias("component_id"),
@@ -227,7 +226,7 @@ def _rest(placed: DataFrame, texts: DataFrame, size: int, percent: int, word_byt
     others = crowd.withColumn("high", block("all")).withColumn("low", every("out")).withColumn("left", F.lit(False))
     rows = work.written(outside.select(*columns).unionByName(others.select(*columns)), "blocks")
     return work.written(
-        rows.join(_among(texts, rows), "id").select(*columns, "text").repartition("hub", "low", "high")
+        rows.join(texts, "id").select(*columns, "text").repartition("hub", "low", "high")
         .sortWithinPartitions("hub", "low", "high")
         .mapInArrow(lambda batches: _compared(batches, size, percent, word_bytes), "a BIGINT, b BIGINT"), "links-of-the-rest")
 
@@ -236,7 +235,6 @@ def _components(sketches: DataFrame, texts: DataFrame, size: int, percent: int,
                 word_bytes: np.ndarray, work: Workspace) -> DataFrame:
     """Roots of all documents that link with a smaller one."""
     lists = work.written(_listed(sketches, percent, work), "lists")
-    texts = work.written(_among(texts.filter("id IS NOT NULL"), lists), "listed-texts")
     short, long = lists.filter(F.col("texts") <= SHORT_LIST), lists.filter(F.col("texts") > SHORT_LIST)
     hubs = work.written(long.groupBy("value").agg(
         F.max(F.struct("commonness", (-F.col("id")).alias("first"), "n_shingles")).alias("hub")
@@ -249,7 +247,10 @@ def _components(sketches: DataFrame, texts: DataFrame, size: int, percent: int,
         .unionByName(long.select("value", *one).join(hubs, "value").filter("a <> b"))
         .filter(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    roots = connected_components(_links(pairs, sketches, texts, size, percent, word_bytes, work), work)
+    likely = work.written(_likely(pairs, sketches, percent), "likely-pairs")
+    compared = likely.select(F.explode(F.array("a", "b")).alias("id")).unionByName(long.select("id"))
+    texts = work.written(_among(texts.filter("id IS NOT NULL"), compared), "compared-texts")
+    roots = connected_components(_links(likely, texts, size, percent, word_bytes), work)
 
     root_of = lambda node, name: roots.select(F.col("node").alias(node), F.col("root").alias(name))
     placed = (
