@@ -31,7 +31,10 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any letter, whose language can't be told."""
-    predicted = language.predict_language(docs, language.language_model(docs), whole_rows=True)
+    model = language.language_model(docs)
+    if not model.languages:  # no row names its language, so any text with a letter may be in one
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    predicted = language.predict_language(docs, model, whole_rows=True)
     return predicted.filter(F.col("language") != language.UNKNOWN).select("row.*")
 
 

@@ -232,3 +232,9 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, odd):
         assert kept.columns == given.columns and 0.5 * before < kept.count() <= before
     assert kept.count() == kept.select("doc_id").distinct().count()
     assert corpus_pipeline.STAGES[-1][1](spark, kept, odd).filter("n_tokens > 0").count() == kept.count()
+
+
+def test_language_stage_without_named_languages(spark, odd):
+    given = docs(spark, ["clean text", "été", None, "", "12 !?", "—"]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, given, odd)
+    assert kept.columns == given.columns and {r.doc_id for r in kept.collect()} == {0, 1}
