@@ -212,6 +212,38 @@ def test_licences_come_from_notices_and_directories(spark):
                      5: ("GPL-3.0", "directory"), 6: (None, "none"), 7: (None, "none")}
 
 
+def test_licence_headers_are_told_apart(spark):
+    gnu = ("// This {} is free software; you can redistribute it and/or\n// modify it under the terms of the GNU {}\n"
+           "// License as published by the Free Software Foundation; either\n// version {} of the License, or (at your option)"
+           "\n// any later version.\nint x;")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the "
+           "following conditions\nare met:\n\n1. Redistributions of source code must retain the above copyright notice.\n")
+    texts = {
+        "GPL-2.0": [gnu.format("program", "General Public", 2), "Licensed under the GPLv2.",
+                    "This work is licensed under the GNU General Public License, version 2.",
+                    "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n\nUse the GNU Lesser General Public License instead.",
+                    "/* SPDX-License-Identifier: GPL-2.0-or-later */"],
+        "GPL-3.0": [gnu.format("program", "General Public", 3)],
+        "LGPL-2.1": [gnu.format("library", "Lesser General Public", 2.1)],
+        "AGPL-3.0": [gnu.format("program", "Affero General Public", 3)],
+        "CC-BY-SA-4.0": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+        "CC-BY-SA-3.0": ["Licensed under CC BY-SA 3.0."],
+        "MPL-2.0": ["/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the "
+                    "MPL was not distributed with this\n * file, You can obtain one at http://mozilla.org/MPL/2.0/. */\nint x;"],
+        "EPL-2.0": ["# This program and the accompanying materials are made\n# available under the terms of the Eclipse Public "
+                    "License 2.0\n# which is available at https://www.eclipse.org/legal/epl-2.0/"],
+        "ISC": ["Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby "
+                "granted, provided that the above\ncopyright notice and this permission notice appear in all copies."],
+        "BSD-2-Clause": [bsd],
+        "BSD-3-Clause": [bsd + "3. Neither the name of the copyright holder nor the names of its\ncontributors may be used to "
+                         "endorse or promote products derived from\nthis software without specific prior written permission."],
+        "MIT OR Apache-2.0": ["// SPDX-License-Identifier: MIT OR Apache-2.0"],
+    }
+    rows = [(f"{name} {i}", "r", f"{name}{i}.c", own) for name, given in texts.items() for i, own in enumerate(given)]
+    found = scan_licences(spark.createDataFrame(rows, "file_id STRING, repository STRING, path STRING, text STRING")).collect()
+    assert {r.file_id: r.licence for r in found} == {row[0]: row[0].rsplit(" ", 1)[0] for row in rows}
+
+
 def test_operators_take_empty_tables(spark):
     empty = spark.createDataFrame([], DOCS)
     vectors = spark.createDataFrame([], "vec_id BIGINT, embedding ARRAY<FLOAT>")
