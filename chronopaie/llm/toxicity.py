@@ -11,8 +11,14 @@ out once ``NEIGHBOURS`` nearer examples are known; results are exact.
 
 Neighbours vote with their cosine. Examples stand for as many labelled texts
 as their label was sampled from, so a score is the share of toxic texts in the
-neighbourhood. Texts without such terms get the share among the labelled texts
-without them.
+neighbourhood.
+
+Texts without such terms are searched for in a second index, which holds all
+labelled examples over all their words. As ordinary words make most texts a
+little alike, only near examples count there, the nearest by far the most, and
+the share of toxic texts among the labelled texts without such terms counts as
+one more, faint neighbour. Examples that have such terms are evidence but don't
+vote, since the text lacks just the words that may make them toxic.
 """
 
 from __future__ import annotations
@@ -37,6 +43,31 @@ MOST_TERMS = 4096
 LETTERS = text.byte_class((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 
 
+#: Over all words, examples below this cosine only share ordinary vocabulary.
+LEAST_COSINE = 0.3
+#: Over all words, neighbours vote with this power of their cosine, and the share among all with ``FAINT``.
+SHARPNESS, FAINT = 8, 0.1
+COMMON = 20
+
+
+class WordIndex(NamedTuple):
+    """All examples as unit vectors over all their words: for each word (sorted) the examples that have it.
+
+    ``examples`` and ``weights`` of word ``i`` begin at ``bounds[i]``. ``common`` is the length of
+    each example's part in common words, those in one of ``COMMON`` examples.
+    """
+
+    words: np.ndarray
+    idf: np.ndarray
+    bounds: np.ndarray
+    examples: np.ndarray
+    weights: np.ndarray
+    ids: np.ndarray
+    toxic: np.ndarray
+    counts_for: np.ndarray
+    common: np.ndarray
+
+
 class Index(NamedTuple):
     """Examples in blocks of unit vectors over ``terms`` (sorted), and each block's greatest weights."""
 
@@ -48,6 +79,7 @@ class Index(NamedTuple):
     toxic: np.ndarray
     weights: np.ndarray
     without: float
+    all_words: WordIndex | None = None
 
 
 def _terms(run: text.Run) -> tuple[np.ndarray, np.ndarray]:
@@ -123,6 +155,80 @@ def _unit(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return weights / np.maximum(np.sqrt((weights * weights).sum(1, keepdims=True)), 1e-12)
 
 
+def _word_counts(run: text.Run) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct words of each row and how often it has them."""
+    found = text.words(run, LETTERS)
+    for a, b in zip(found.bounds[:-1], found.bounds[1:], strict=True):
+        yield np.unique(found.hashes[a:b], return_counts=True)
+
+
+def _worded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for run in text.runs(batch.column(2)):
+            words, times = zip(*_word_counts(run), strict=True)
+            ends = pa.array(np.cumsum([0, *map(len, words)]), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [*(c.slice(run.first, run.last - run.first) for c in batch.columns[:2]),
+                 pa.ListArray.from_arrays(ends, pa.array(np.concatenate(words).view(np.int64))),
+                 pa.ListArray.from_arrays(ends, pa.array(np.concatenate(times).astype(np.int32)))],
+                names=["id", "label", "words", "times"])
+
+
+def _word_index(sample: DataFrame, shares: dict, silent: np.ndarray) -> WordIndex:
+    """Index the whole sample, whose size is bounded, over all its words; examples with ids in ``silent`` don't vote."""
+    rows = sample.mapInArrow(_worded, "id BIGINT, label INT, words ARRAY<BIGINT>, times ARRAY<INT>"
+                             ).orderBy("id").toArrow().combine_chunks()
+    labels = rows["label"].to_numpy()
+    lists = rows["words"].combine_chunks()
+    example = np.repeat(np.arange(len(rows), dtype=np.int32), lists.value_lengths().to_numpy())
+    words, place = np.unique(lists.flatten().to_numpy().view(np.uint64), return_inverse=True)
+    having = np.bincount(place, minlength=len(words))
+    idf = np.log((len(rows) + 1) / (having + 1))
+    weights = (1 + np.log(rows["times"].combine_chunks().flatten().to_numpy())) * idf[place]
+    norms = np.sqrt(np.bincount(example, weights * weights, len(rows)))
+    weights /= np.maximum(norms[example], 1e-12)
+    common = np.sqrt(np.bincount(example, weights * weights * (having[place] * COMMON >= len(rows)), len(rows)))
+    order = np.argsort(place, kind="stable")
+    return WordIndex(words, idf, np.append(0, np.cumsum(having)), example[order].astype(np.intp), weights[order],
+                     rows["id"].to_numpy(), labels,
+                     np.where(np.isin(rows["id"].to_numpy(), silent), 0, [1 / shares[x] for x in labels.tolist()]), common)
+
+
+def _summed(place: np.ndarray, weights: np.ndarray, index: WordIndex) -> np.ndarray:
+    """What the words at ``place`` add to the cosine of each example."""
+    if not len(place):
+        return np.zeros(len(index.ids))
+    begin, end = index.bounds[place], index.bounds[place + 1]
+    spans = [slice(a, b) for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
+    parts = np.concatenate([index.weights[span] for span in spans]) * np.repeat(weights, end - begin)
+    return np.bincount(np.concatenate([index.examples[span] for span in spans]), parts, len(index.ids))
+
+
+def nearest_by_words(words: np.ndarray, times: np.ndarray, index: WordIndex) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``NEIGHBOURS`` nearest examples of a text given by its words, from ``LEAST_COSINE`` on, and their cosines.
+
+    Common words, which most of the index is about, are left for last: they can add no more than the product of the
+    lengths of both texts' parts in them, which is mostly too little for any example. Results are exact.
+    """
+    place = np.minimum(np.searchsorted(index.words, words), len(index.words) - 1)
+    known = index.words[place] == words
+    # words that no example has make the text less like any
+    weights = (1 + np.log(times)) * np.where(known, index.idf[place], np.log(len(index.ids) + 1))
+    place, norm = place[known], np.sqrt((weights * weights).sum())
+    if not len(place) or not norm:
+        return np.zeros(0, np.int64), np.zeros(0)
+    weights = weights[known] / norm
+    common = (index.bounds[place + 1] - index.bounds[place]) * COMMON >= len(index.ids)
+    cosines = _summed(place[~common], weights[~common], index)
+    most = cosines + np.sqrt((weights[common] ** 2).sum()) * index.common
+    if most.max() < LEAST_COSINE - 1e-4:
+        return np.zeros(0, np.int64), np.zeros(0)
+    cosines = np.round(cosines + _summed(place[common], weights[common], index), 5)
+    near = np.flatnonzero(cosines >= LEAST_COSINE)
+    near = near[np.argsort(-cosines[near], kind="stable")[:NEIGHBOURS]]
+    return near, cosines[near]
+
+
 def toxicity_index(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    label_column: str = "toxic", *, texts_each: int = 5000) -> Index | None:
     """Index about ``texts_each`` labelled texts of each label (0 and 1); None if no document has a label.
@@ -167,9 +273,10 @@ def toxicity_index(documents: DataFrame, labels: DataFrame, id_column: str = "do
     together = np.lexsort((np.flatnonzero(some), vectors.argmax(1))) if len(vectors) and len(terms) else np.arange(0)
     vectors = vectors[together].astype(np.float32)
     greatest = np.stack([vectors[i:i + BLOCK].max(0) for i in range(0, len(vectors), BLOCK)]) if len(vectors) else vectors
+    ids = np.array([row["id"] for row in rows], np.int64)
     pick = np.flatnonzero(some)[together]
-    return Index(terms, idf, vectors, greatest, np.array([row["id"] for row in rows], np.int64)[pick], labels[pick],
-                 weights[pick], without)
+    return Index(terms, idf, vectors, greatest, ids[pick], labels[pick], weights[pick], without,
+                 _word_index(sample, shares, ids[some]))
 
 
 def nearest(queries: np.ndarray, index: Index) -> tuple[np.ndarray, np.ndarray]:
@@ -198,6 +305,26 @@ def nearest(queries: np.ndarray, index: Index) -> tuple[np.ndarray, np.ndarray]:
     return best, cosines
 
 
+def _evidence(near: np.ndarray, cosines: np.ndarray, index: Index | WordIndex) -> list[dict]:
+    return [{"example": int(index.ids[k]), "cosine": float(c), "toxic": int(index.toxic[k])}
+            for k, c in zip(near, cosines, strict=True) if k >= 0]
+
+
+def _score_by_words(run: text.Run, others: np.ndarray, index: Index, scores: np.ndarray, evidence: list) -> None:
+    """Set score and evidence of a run's rows, but for ``others``, by the examples nearest over all words."""
+    examples = index.all_words
+    if examples is None or not len(examples.words):
+        return
+    skipped = np.isin(np.arange(len(run.bounds) - 1), others)
+    for i, (words, times) in enumerate(_word_counts(run)):
+        if skipped[i] or not len(words):
+            continue
+        near, cosines = nearest_by_words(words, times, examples)
+        votes = cosines**SHARPNESS * examples.counts_for[near]
+        scores[run.first + i] = ((votes * examples.toxic[near]).sum() + FAINT * index.without) / (votes.sum() + FAINT)
+        evidence[run.first + i] = _evidence(near, cosines, examples)
+
+
 def _scored(batches: Iterator[pa.RecordBatch], index: Index) -> Iterator[pa.RecordBatch]:
     vocabulary = _Vocabulary(index.terms)
     for batch in batches:
@@ -205,15 +332,14 @@ def _scored(batches: Iterator[pa.RecordBatch], index: Index) -> Iterator[pa.Reco
         evidence = [[]] * len(batch)
         for run in text.runs(batch.column(1)):
             some, counts = vocabulary.counts(run)
+            _score_by_words(run, some, index, scores, evidence)
             if not len(some) or not len(index.ids):
                 continue
             best, cosines = nearest(_unit(counts, index.idf).astype(np.float32), index)
             votes = np.where(best >= 0, cosines * index.weights[best], 0)
             scores[run.first + some] = (votes * index.toxic[best]).sum(1) / np.maximum(votes.sum(1), 1e-12)
             for i, near, near_cosines in zip(some, best, cosines, strict=True):
-                evidence[run.first + i] = [
-                    {"example": int(index.ids[k]), "cosine": float(c), "toxic": int(index.toxic[k])}
-                    for k, c in zip(near, near_cosines, strict=True) if k >= 0]
+                evidence[run.first + i] = _evidence(near, near_cosines, index)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(scores), pa.array(evidence, pa.list_(pa.struct(
                 [("example", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())])))],
@@ -224,9 +350,9 @@ def score_toxicity(documents: DataFrame, index: Index | None, id_column: str = "
                    text_column: str = "text") -> DataFrame:
     """How likely each whole text is toxic (``score``), with the nearest examples as ``evidence``.
 
-    Returns a row per input row. Null and empty texts, and texts without any
-    term of the vocabulary, have no evidence and the score of such texts; with
-    no index every score is 0.
+    Returns a row per input row. Null and empty texts, and texts that are near
+    no example, have no evidence and the score of texts without any term of
+    the vocabulary; with no index every score is 0.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind, result = rows.schema["id"].dataType.simpleString(), "ARRAY<STRUCT<example: BIGINT, cosine: DOUBLE, toxic: INT>>"

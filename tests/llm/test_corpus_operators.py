@@ -166,6 +166,17 @@ def test_block_bounds_never_lose_a_neighbour():
     assert np.allclose(cosines, -np.sort(-(examples[:50] @ examples.T), 1)[:, :toxicity.NEIGHBOURS], atol=1e-4)
 
 
+def test_copies_of_toxic_texts_without_common_toxic_words_are_found(spark):
+    # Made-up words stand for insults; no two toxic texts share any.
+    texts = [" ".join(made_words(i, 40, "abcdefghijklm")) for i in range(60)]
+    labels = spark.createDataFrame([(i, int(i < 20)) for i in range(60)], "doc_id BIGINT, toxic INT")
+    index = toxicity.toxicity_index(docs(spark, texts), labels)
+    copies = docs(spark, [texts[3] + " more", texts[40], "unknown"], first=100)
+    found = toxicity.score_toxicity(copies, index).orderBy("doc_id").collect()
+    assert [r.evidence[0].example if r.evidence else None for r in found] == [3, 40, None]
+    assert found[0].score > 0.8 and found[1].score < 0.1 and abs(found[2].score - 1 / 3) < 1e-9
+
+
 def test_models_without_labelled_rows(spark):
     none = spark.createDataFrame([], "doc_id BIGINT, quality INT, toxic INT, lang STRING, text STRING")
     some = docs(spark, ["a b", None])
