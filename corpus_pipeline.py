@@ -1,7 +1,7 @@
 """From raw documents to training tokens, in five stages.
 
-Junk and texts in no known language go first, so that later stages have less
-to compare; one document of each group of near-duplicates stays; documents
+Junk and texts without letters, which are in no language, go first, so that
+later stages have less to compare; one document of each group of near-duplicates stays; documents
 with benchmark passages go; what is left is tokenized.
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns the rows that it keeps,
@@ -30,7 +30,11 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter, whose language can't be told."""
+    """Drop documents without any letter, whose language can't be told.
+
+    Texts in a language that no document names stay: many are as near to a
+    known language as clean texts are to their own, so no threshold parts them.
+    """
     model = language.language_model(docs)
     if not model.languages:  # no row names its language, so any text with a letter may be in one
         return docs.filter(F.col("text").rlike(r"\p{L}"))
