@@ -24,7 +24,11 @@ JUNK = 0.7
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are likely junk, as labelled documents tell."""
+    """Drop documents that are likely junk, as labelled documents tell.
+
+    Doubtful ones stay, since a clean text lost is worse here than a rare one
+    too many. A quality label asks for more, and so has a higher threshold.
+    """
     model = quality.quality_model(docs, read_table(spark, sf_dir, "labels"))
     return quality.score_quality(docs, model, whole_rows=True).filter(F.col("score") > 1 - JUNK).select("row.*")
 
