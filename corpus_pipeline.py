@@ -49,9 +49,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates.
 
-    Rows that repeat an id are one document; rows without an id, which
-    can't be told apart, go.
+    Rows that repeat an id with the same text are one document. Where ids are
+    missing or stand for several texts, every row is compared as its own.
     """
+    digest = F.xxhash64("text")
+    ids = docs.groupBy("doc_id").agg((F.min(digest) != F.max(digest)).alias("ambiguous"))
+    if not ids.filter("doc_id IS NULL OR ambiguous").isEmpty():
+        # numbered in the order of their ids, and written so that the numbers stay
+        numbered = Workspace(spark, "numbered").written(
+            docs.orderBy(F.asc_nulls_last("doc_id"), "text").select(
+                F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("row")), "documents")
+        kept = near_text.near_duplicates(numbered.select("number", "row.text"), "number").filter("kept").select("number")
+        return numbered.join(kept, "number", "left_semi").select("row.*")
     kept = near_text.near_duplicates(docs).filter("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
 

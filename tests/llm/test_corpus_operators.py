@@ -277,6 +277,16 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, odd):
     assert corpus_pipeline.STAGES[-1][1](spark, kept, odd).filter("n_tokens > 0").count() == kept.count()
 
 
+def test_near_duplicate_stage_keeps_different_texts_without_own_ids(spark, odd):
+    first, second, third, fourth = (" ".join(made_words(i, 30)) for i in range(4))
+    rows = [(1, first), (1, second), (1, second), (None, third), (None, fourth), (None, first), (2, fourth)]
+    given = spark.createDataFrame(rows, "doc_id BIGINT, text STRING").withColumn("number", F.lit("x"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, given, odd)
+    assert kept.columns == given.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, first), (1, second), (None, third), (2, fourth)}
+    assert kept.count() == 4
+
+
 def test_language_stage_without_named_languages(spark, odd):
     given = docs(spark, ["clean text", "été", None, "", "12 !?", "—"]).withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.keep_known_languages(spark, given, odd)
