@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 
 
 def labelled_sample(rows: DataFrame, id_column: str, label_column: str, rows_each: int,
-                    most_labels: int = 200) -> tuple[DataFrame, dict]:
+                    most_rows: int = 300_000) -> tuple[DataFrame, dict]:
     """About ``rows_each`` rows of every label, and the share of each label's rows that they are.
 
+    With so many labels that this would be over ``most_rows``, each gets an
+    equal part of these.
+
     Rows are picked by a hash of their id, so the same table gives the same
-    sample however it is stored. Null labels are left out, and so are labels
-    beyond the ``most_labels`` most frequent.
+    sample however it is stored. Null labels are left out.
     """
     labelled = rows.filter(F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
-    counts = labelled.groupBy(label_column).count().orderBy(F.desc("count"), label_column).limit(most_labels).collect()
+    counts = labelled.groupBy(label_column).count().orderBy(F.desc("count"), label_column).collect()
+    rows_each = min(rows_each, most_rows / max(len(counts), 1))
     shares = {row[0]: min(1.0, rows_each / row[1]) for row in counts}
     if not shares:
         return labelled.limit(0), {}

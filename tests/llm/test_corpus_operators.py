@@ -287,6 +287,12 @@ def test_near_duplicate_stage_keeps_different_texts_without_own_ids(spark, odd):
     assert kept.count() == 4
 
 
+def test_every_language_is_learnt(spark):
+    rows = [(i, f"l{i % 205}", f"text {i}") for i in range(410)]
+    model = language.language_model(spark.createDataFrame(rows, "doc_id BIGINT, lang STRING, text STRING"))
+    assert len(model.languages) == 205
+
+
 def test_language_stage_without_named_languages(spark, odd):
     given = docs(spark, ["clean text", "été", None, "", "12 !?", "—"]).withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.keep_known_languages(spark, given, odd)
