@@ -8,11 +8,24 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronopaie.llm import bpe, contamination, language, near_text, near_vectors, quality, toxicity
+from chronopaie.llm import (
+    bpe,
+    centroids,
+    contamination,
+    exact_copies,
+    language,
+    near_text,
+    near_vectors,
+    quality,
+    toxicity,
+    vector_codes,
+)
 from chronopaie.llm.language import held_out
+from chronopaie.llm.storage import Workspace
 from chronopaie.sources.tables import read_table
 
 GOOD, TOXIC = 0.7, 0.3
@@ -81,3 +94,39 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.language_model(documents.filter(~held_out("doc_id", 3, 1)))
     return language.predict_language(documents, model).select(
         "doc_id", held_out("doc_id", 3, 1).alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with the same text but for the case of A-Z, and which of them stays."""
+    copies = exact_copies.exact_copies(read_table(spark, folder, "documents"))
+    return copies.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def _joined(numbers: np.ndarray) -> str:
+    return ",".join(map(str, numbers.ravel().tolist()))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen-byte codes of the embeddings, and what they lose by vector and by label."""
+    embeddings = read_table(spark, folder, "embeddings")
+    books = vector_codes.train_codebooks(embeddings)
+    # written once, so that Spark knows how few labels there are
+    work = Workspace(spark, "embedding-codes")
+    coded = work.written(vector_codes.compress(embeddings, books, whole_rows=True).select(
+        "vec_id", "row.label", F.lower(F.hex("code")).alias("code"), "error"), "codes")
+    labels = work.written(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "labels")
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error",
+        _digest(F.lit("" if books is None else _joined(books))).alias("codebooks_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings in sixteen clusters, and how tight these are."""
+    assigned, centers = centroids.cluster_vectors(read_table(spark, folder, "embeddings"))
+    assigned = Workspace(spark, "embedding-clusters").written(assigned, "assigned")
+    described = spark.createDataFrame([(i, _joined(center)) for i, center in enumerate(centers)], "cluster INT, center STRING")
+    tight = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    # one row for each of the sixteen clusters
+    clusters = F.broadcast(tight.join(described, "cluster").crossJoin(tight.agg(F.sum("cluster_inertia").alias("inertia"))))
+    return assigned.join(clusters, "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", _digest(F.col("center")).alias("centroid_sha256"))
