@@ -15,12 +15,14 @@ or ran twice changes nothing.
 from __future__ import annotations
 
 import base64
+import re
 import time
 import uuid
 from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
+import tiktoken
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,9 @@ from chronopaie.llm import text
 
 #: How byte-level vocabularies split text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space as the pattern takes it. The library can't look ahead over millions of blanks, so long runs are cut out first.
+BLANKS = re.compile(r"[^\S\x1c-\x1f]+")
+LONG_RUN = 100_000
 KEYS = ("source", "lang", "tokenizer")
 _TOTALS = "source STRING, lang STRING, tokenizer STRING, documents BIGINT, tokens BIGINT"
 
@@ -39,14 +44,27 @@ def _ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-def _counted(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
-    import tiktoken
+def token_count(value: str | None, encoding: tiktoken.Encoding) -> int:
+    """Number of tokens of a text; none if it is null."""
+    if not value:
+        return 0
+    count = begin = 0
+    for run in BLANKS.finditer(value) if len(value) > LONG_RUN else ():
+        if run.end() - run.start() > LONG_RUN:
+            # the pattern leaves the last blank before a word to that word
+            end = run.end() - (run.end() < len(value))
+            count += len(encoding.encode_ordinary(value[begin:run.start()]))
+            count += len(encoding._encode_single_piece(value[run.start():end]))
+            begin = end
+    return count + len(encoding.encode_ordinary(value[begin:]))
+
 
+def _counted(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
     encoding = tiktoken.Encoding("counted", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     for batch in batches:
         for run in text.runs(batch.column(0)):
             own = batch.slice(run.first, run.last - run.first)
-            counts = [len(encoding.encode_ordinary(value)) if value else 0 for value in own.column(0).to_pylist()]
+            counts = [token_count(value, encoding) for value in own.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(counts, pa.int64()), *own.columns[1:]],
                                              names=["tokens", "source", "lang", "sign"])
 
