@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronopaie.executors import ship
@@ -140,24 +140,20 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, id_column: str =
     extended = work.written(extended.distinct(), "shared-passages")
     found = (extended.select("id", "passage").distinct().join(item_passages.withColumnRenamed("id", "item"), "passage")
              .groupBy("id").agg(F.array_sort(F.collect_set("item")).alias("items")))
-    stretches = extended.groupBy("id").agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("found"))
     return (
-        scanned.select("id", "n_words").join(stretches, "id", "left").join(found, "id", "left")
-        .withColumn("spans", _merged(F.coalesce("found", F.array().cast("array<struct<first:int,last:int>>"))))
-        .select(F.col("id").alias(id_column), "n_words",
-                F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["last"] - s["first"]).alias("n_hit"),
-                F.coalesce("items", F.array().cast("array<string>")).alias("items"), "spans"))
-
-
-def _merged(spans: Column) -> Column:
-    """Sorted spans joined where they overlap or touch."""
-    none = F.array().cast("array<struct<first:int,last:int>>")
-
-    def add(done: Column, span: Column) -> Column:
-        last = F.element_at(done, -1)
-        return F.when((F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["last"] >= span["first"]), F.concat(
-            F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))),
-            F.array(F.struct(last["first"].alias("first"), F.greatest(last["last"], span["last"]).alias("last")))
-        )).otherwise(F.concat(done, F.array(span)))
-
-    return F.aggregate(spans, none, add)
+        scanned.select("id", "n_words").join(_merged(extended), "id", "left").join(found, "id", "left")
+        .select(F.col("id").alias(id_column), "n_words", F.coalesce("n_hit", F.lit(0).cast("bigint")).alias("n_hit"),
+                F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+                F.coalesce("spans", F.array().cast("array<struct<first:int,last:int>>")).alias("spans")))
+
+
+def _merged(stretches: DataFrame) -> DataFrame:
+    """Each document's stretches joined where they overlap or touch (``spans``), and their words (``n_hit``)."""
+    in_order = Window.partitionBy("id").orderBy("first", "last")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = stretches.select("id", "first", "last").distinct().withColumn(
+        "begins", F.coalesce(F.col("first") > reached, F.lit(True)).cast("int")).withColumn(
+        "span", F.sum("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    joined = numbered.groupBy("id", "span").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return joined.groupBy("id").agg(F.sum((F.col("last") - F.col("first")).cast("bigint")).alias("n_hit"),
+                                    F.array_sort(F.collect_list(F.struct("first", "last"))).alias("spans"))
