@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronopaie.executors import ship
+from chronopaie.executors import shared_value, ship
 from chronopaie.llm import text
 
 #: Words whose tokens are remembered by each Python worker, at most.
@@ -253,18 +253,18 @@ def encode(documents: DataFrame, tokenizer_file: str, id_column: str = "doc_id",
     and empty texts have no ids. Returns a row per input row, with its id.
     """
     ship(text, __name__)
-    tokenizer = documents.sparkSession.sparkContext.broadcast(WordTokenizer(tokenizer_file))
+    tokenizer = shared_value(documents.sparkSession, WordTokenizer(tokenizer_file))
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(lambda batches: _encoded(batches, tokenizer.value), f"id {kind}, ids ARRAY<INT>"
+    return rows.mapInArrow(lambda batches: _encoded(batches, tokenizer()), f"id {kind}, ids ARRAY<INT>"
                            ).withColumnRenamed("id", id_column)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str, id_column: str = "doc_id", *, plain: bool = False) -> DataFrame:
     """The text of each row's ``ids``, as ``decoded`` beside them; null or no ids give an empty text."""
     ship(text, __name__)
-    tokenizer = encoded.sparkSession.sparkContext.broadcast(WordTokenizer(tokenizer_file))
+    tokenizer = shared_value(encoded.sparkSession, WordTokenizer(tokenizer_file))
     rows = encoded.select(F.col(id_column).alias("id"), "ids")
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(lambda batches: _decoded(batches, tokenizer.value, plain),
+    return rows.mapInArrow(lambda batches: _decoded(batches, tokenizer(), plain),
                            f"id {kind}, ids ARRAY<INT>, decoded STRING").withColumnRenamed("id", id_column)

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronopaie.executors import ship
+from chronopaie.executors import shared_value, ship
 from chronopaie.llm import members, text, training
 from chronopaie.llm.storage import Workspace
 from chronopaie.llm.training import labelled_texts
@@ -360,6 +360,6 @@ def score_toxicity(documents: DataFrame, index: Index | None, id_column: str = "
         return rows.select(F.col("id").alias(id_column), F.lit(0.0).alias("score"),
                            F.array().cast(result.lower()).alias("evidence"))
     ship(text, members, training, __name__)
-    shared = documents.sparkSession.sparkContext.broadcast(index)
-    return rows.mapInArrow(lambda batches: _scored(batches, shared.value), f"id {kind}, score DOUBLE, evidence {result}"
+    shared = shared_value(documents.sparkSession, index)
+    return rows.mapInArrow(lambda batches: _scored(batches, shared()), f"id {kind}, score DOUBLE, evidence {result}"
                            ).withColumnRenamed("id", id_column)
