@@ -38,7 +38,6 @@ _CODES[ord("a"):ord("z") + 1] = _CODES[ord("A"):ord("Z") + 1] = np.arange(1, 27)
 _CODES[0x80:] = np.arange(27, 27 + 128)
 CODES = 27 + 128
 _IS_LETTER = (_CODES > 0).astype(np.float32)
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 class Model(NamedTuple):
@@ -134,7 +133,7 @@ def _predicted(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.R
         languages, scores = [], []
         for i, value in enumerate(weight):
             # the bytes of a text without ASCII letters may still be signs only
-            known = value > 0 and (_has_ascii_letter(batch.column(1), i) or _LETTER.search(batch.column(1)[i].as_py()))
+            known = value > 0 and (_has_ascii_letter(batch.column(1), i) or any(map(str.isalpha, batch.column(1)[i].as_py())))
             languages.append(model.languages[best[i]] if known else UNKNOWN)
             scores.append(float(total[i, best[i]] / value) if known else 0.0)
         yield pa.RecordBatch.from_arrays(
