@@ -130,28 +130,33 @@ def _weighted_templates(spark: SparkSession) -> DataFrame:
 
 
 def notice_licences(notices: DataFrame, least_cosine: float = 0.6) -> DataFrame:
-    """Licence and cosine of distinct ``notice`` texts near a template; ties go to the first name."""
+    """Licence and cosine of ``notice`` texts near a template, by their ``key``; ties go to the first name.
+
+    A key stands for one text, which may be very long and has a row for each of its words.
+    """
     # the templates are the constants above, a few hundred words, whatever the input
     templates = F.broadcast(_weighted_templates(notices.sparkSession))
     unseen = F.log(F.lit(1.0 + len(TEMPLATES))) + 1
-    terms = _terms(notices.select("notice").distinct(), "notice").join(templates, "term", "left").withColumn(
+    # whether later versions are allowed too is no part of the licence's name here
+    identified = F.regexp_replace(F.regexp_extract("notice", IDENTIFIED, 1), r"-only\b|-or-later\b|\+", "")
+    distinct = notices.select("key", "notice").dropDuplicates(["key"]).withColumn("identified", identified)
+    terms = _terms(distinct, "key", "identified").join(templates, "term", "left").withColumn(
         "weight", F.col("times") * F.coalesce("idf", unseen))
     norms = F.sqrt(F.sum(F.col("weight") ** 2))
-    parts = terms.groupBy("notice").agg(norms.alias("norm"), F.flatten(F.collect_list(F.transform(
+    parts = terms.groupBy("key", "identified").agg(norms.alias("norm"), F.flatten(F.collect_list(F.transform(
         "entries", lambda e: F.struct(e["template"].alias("template"), e["licence"].alias("licence"),
                                       e["numbers"].alias("numbers"), F.col("term").rlike(NUMBER).alias("is_number"),
                                       (e["weight"] * F.col("weight")).alias("part"))))).alias("parts"))
-    # whether later versions are allowed too is no part of the licence's name here
-    identified = F.regexp_replace(F.regexp_extract("notice", IDENTIFIED, 1), r"-only\b|-or-later\b|\+", "")
+    named = F.col("identified") != ""
     return (
-        parts.select("notice", "norm", F.explode("parts").alias("p")).groupBy("notice", "p.template", "p.licence")
+        parts.select("key", "identified", "norm", F.explode("parts").alias("p")).groupBy("key", "identified", "p.template", "p.licence")
         .agg((F.sum("p.part") / F.first("norm")).alias("cosine"),
-             (F.count_if("p.is_number") == F.first("p.numbers")).alias("fits")).filter(F.col("fits") | (identified != ""))
-        .select("notice", F.when(identified != "", 1.0).otherwise(F.col("cosine")).alias("cosine"),
-                F.when(identified != "", identified).otherwise(F.col("licence")).alias("licence"))
+             (F.count_if("p.is_number") == F.first("p.numbers")).alias("fits")).filter(F.col("fits") | named)
+        .select("key", F.when(named, 1.0).otherwise(F.col("cosine")).alias("cosine"),
+                F.when(named, F.col("identified")).otherwise(F.col("licence")).alias("licence"))
         .filter(F.col("cosine") >= least_cosine)
-        .groupBy("notice").agg(F.max(F.struct(F.round("cosine", 9).alias("cosine"), "licence")).alias("best"))
-        .select("notice", "best.licence", "best.cosine")
+        .groupBy("key").agg(F.max(F.struct(F.round("cosine", 9).alias("cosine"), "licence")).alias("best"))
+        .select("key", "best.licence", "best.cosine")
     )
 
 
@@ -174,13 +179,13 @@ def scan_licences(files: DataFrame, id_column: str = "file_id", *, least_cosine:
     notices = given.filter(F.col("is_licence_file") | F.col("text").rlike(NOTICE)).select(
         "id", "repository", "directory", "is_licence_file",
         F.explode(F.array_distinct(F.concat(lines, *(_blocks(*lines_around) for lines_around in BLOCKS), F.when(
-            F.col("is_licence_file"), F.array("text")).otherwise(F.array().cast("array<string>"))))).alias("notice"))
+            F.col("is_licence_file"), F.array("text")).otherwise(F.array().cast("array<string>"))))).alias("notice")).withColumn("key", F.sha2("notice", 256))
     nearest = F.max(F.struct("cosine", "licence"))
     # BSD licences begin alike, and the one with the most clauses is meant
     is_bsd = F.col("licence").startswith("BSD-")
     best = F.struct(nearest["cosine"].alias("cosine"), F.when(
         nearest["licence"].startswith("BSD-"), F.max(F.when(is_bsd, F.col("licence")))).otherwise(nearest["licence"]).alias("licence"))
-    matched = notices.join(notice_licences(notices, least_cosine), "notice")
+    matched = notices.drop("notice").join(notice_licences(notices, least_cosine), "key")
     own = matched.groupBy("id").agg(best.alias("own"))
     declared = matched.filter("is_licence_file").groupBy("repository", F.col("directory").alias("above")).agg(
         best.alias("declared"))
