@@ -21,6 +21,8 @@ from chronopaie.sources.tables import read_table
 
 #: A text goes if it is this likely to be junk.
 JUNK = 0.7
+#: Words of a shingle: near copies of short texts still share most of their pairs.
+SHINGLE = 2
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,22 +49,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates.
+    """Keep the first document of each group of near-duplicates, by the word pairs that they share.
 
     Rows that repeat an id with the same text are one document. Where ids are
     missing or stand for several texts, every row is compared as its own.
     """
     digest = F.xxhash64("text")
-    ids = docs.groupBy("doc_id").agg((F.min(digest) != F.max(digest)).alias("ambiguous"))
-    if not ids.filter("doc_id IS NULL OR ambiguous").isEmpty():
+    ids = docs.groupBy("doc_id").agg((F.min(digest) != F.max(digest)).alias("ambiguous"), (F.count("*") > 1).alias("repeated"))
+    odd = ids.agg(F.bool_or(F.col("doc_id").isNull() | F.col("ambiguous")).alias("ambiguous"),
+                  F.bool_or("repeated").alias("repeated")).first()
+    if odd["ambiguous"]:
         # numbered in the order of their ids, and written so that the numbers stay
         numbered = Workspace(spark, "numbered").written(
             docs.orderBy(F.asc_nulls_last("doc_id"), "text").select(
                 F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("row")), "documents")
-        kept = near_text.near_duplicates(numbered.select("number", "row.text"), "number").filter("kept").select("number")
-        return numbered.join(kept, "number", "left_semi").select("row.*")
-    kept = near_text.near_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+        kept = near_text.near_duplicates(numbered.select("number", "row.text"), "number", shingle_words=SHINGLE).filter("kept")
+        return numbered.join(kept.select("number"), "number", "left_semi").select("row.*")
+    kept = near_text.near_duplicates(docs, shingle_words=SHINGLE).filter("kept").select("doc_id")
+    left = docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return left.dropDuplicates(["doc_id"]) if odd["repeated"] else left
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
