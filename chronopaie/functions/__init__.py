@@ -1,6 +1,6 @@
 """Column expressions for calendars, payroll thresholds and report text."""
 
-from chronopaie.functions.calendar import display_date, iso_week, month_name, period_columns
+from chronopaie.functions.calendar import display_date, iso_week, month_name
 from chronopaie.functions.payroll import meal, overtime, round2
 
-__all__ = ["display_date", "iso_week", "meal", "month_name", "overtime", "period_columns", "round2"]
+__all__ = ["display_date", "iso_week", "meal", "month_name", "overtime", "round2"]

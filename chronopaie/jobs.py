@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronopaie.operators import quality
+from chronopaie.operators import identities, quality
 from chronopaie.operators.prepare import prepare
 from chronopaie.plans import payroll, reports
 from chronopaie.plans.ingest import ingest_workbooks
@@ -20,7 +20,7 @@ from chronopaie.plans.load import current_dimension, current_entries, refresh_al
 from chronopaie.rules import DEFAULT_RULES, PayrollRules
 from chronopaie.schema import CHANTIERS, EMPLOYES
 from chronopaie.sources.tables import MonthlyTable, VersionedTable, read_table, run_folder, written_copy
-from chronopaie.sources.workbooks import decode_workbooks, decoded_entries
+from chronopaie.sources.workbooks import decode_workbooks, decoded_entries, workbook_formats
 from chronopaie.streaming.refresh import start_workbook_refresh, stored_workbooks
 
 
@@ -60,6 +60,18 @@ def namesake_employees(spark: SparkSession, folder: str) -> DataFrame:
     return quality.namesake_employees(read_table(spark, folder, "employes"))
 
 
+def dimension_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What the roster and site update batches change, value by value."""
+    changes = [quality.dimension_changes(read_table(spark, folder, spec.name), read_table(spark, folder, f"{spec.name}_maj"), spec)
+               for spec in (EMPLOYES, CHANTIERS)]
+    return changes[0].unionByName(changes[1])
+
+
+def split_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of roster ids that may be one person, whose overtime is then lost."""
+    return identities.split_identities(read_table(spark, folder, "employes"))
+
+
 def _tables(spark: SparkSession, folder: str, rules: PayrollRules) -> dict[str, DataFrame]:
     entries = current_entries(read_table(spark, folder, "pointages"),
                               read_table(spark, folder, "pointages_corrections"))
@@ -88,6 +100,17 @@ def zone_allowances(spark: SparkSession, folder: str, rules: PayrollRules = DEFA
     return _tables(spark, folder, rules)["zone"]
 
 
+def site_hours(spark: SparkSession, folder: str, rules: PayrollRules = DEFAULT_RULES) -> DataFrame:
+    """Per work site and month: hours and allowances over all employees."""
+    return payroll.site_totals(current_entries(read_table(spark, folder, "pointages"),
+                                               read_table(spark, folder, "pointages_corrections")), rules)
+
+
+def workbook_format_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed workbook, whether it can be read and which columns it lacks or adds."""
+    return workbook_formats(read_table(spark, folder, "classeurs"))
+
+
 def workbook_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Typed entry rows of every landed workbook's first sheet, unreadable files skipped."""
     return decoded_entries(decode_workbooks(read_table(spark, folder, "classeurs")))
@@ -148,8 +171,8 @@ def timesheet_refresh_audit(spark: SparkSession, folder: str) -> DataFrame:
     Step ``initial`` loads ``employes``, ``chantiers`` and ``pointages`` into
     empty stored tables; step ``maj`` upserts ``employes_maj``,
     ``chantiers_maj`` and ``pointages_corrections`` into them. Each step
-    refreshes the roster, then the sites, then the entries, and reports rows
-    inserted, replaced and rejected per table. Step ``controle`` checks the
+    refreshes the roster, then the sites, then the entries, and reports what
+    became of the rows read from each (``quality.load_audit``). Step ``controle`` checks the
     final tables: entries of unknown employees, entries on unknown sites
     (absences aside) and roster members without entries.
     """

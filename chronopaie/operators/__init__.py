@@ -1,19 +1,18 @@
 """Table operators: preparation, keyed upserts, grouped aggregates and checks."""
 
 from chronopaie.operators.aggregate import grouped
-from chronopaie.operators.prepare import drop_absences, fill_blanks, prepare, split_valid
+from chronopaie.operators.prepare import drop_absences, fill_blanks, flag_rejects, prepare
 from chronopaie.operators.quality import dimension_duplicates, load_audit, namesake_employees, roster_names
 from chronopaie.operators.upsert import (
     DuplicateKeyError,
-    UpsertResult,
+    batch_outcomes,
     repeated_keys,
     resolve_duplicates,
     upsert,
-    upsert_batch,
 )
 
 __all__ = [
-    "DuplicateKeyError", "UpsertResult", "dimension_duplicates", "drop_absences", "fill_blanks",
+    "DuplicateKeyError", "batch_outcomes", "dimension_duplicates", "drop_absences", "fill_blanks", "flag_rejects",
     "grouped", "load_audit", "namesake_employees", "prepare", "repeated_keys", "resolve_duplicates",
-    "roster_names", "split_valid", "upsert", "upsert_batch",
+    "roster_names", "upsert",
 ]

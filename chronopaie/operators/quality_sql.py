@@ -48,6 +48,24 @@ SELECT n.id_employe, n.prenom, n.nom, CAST(s.homonymes AS BIGINT) AS homonymes
 FROM names n JOIN shared s ON n.prenom = s.prenom AND n.nom = s.nom
 """
 
+# What the update batches change, value by value.
+DIMENSION_CHANGES_SQL = """
+WITH valeurs AS (
+  SELECT 'employes' AS table_name, CAST(id_employe AS VARCHAR) AS id, 'prenom' AS colonne, 'avant' AS cote,
+         coalesce(prenom, '0') AS valeur FROM employes WHERE id_employe <> 0
+  UNION SELECT 'employes', CAST(id_employe AS VARCHAR), 'nom', 'avant', coalesce(nom, '0') FROM employes WHERE id_employe <> 0
+  UNION SELECT 'employes', CAST(id_employe AS VARCHAR), 'prenom', 'apres', coalesce(prenom, '0') FROM employes_maj WHERE id_employe <> 0
+  UNION SELECT 'employes', CAST(id_employe AS VARCHAR), 'nom', 'apres', coalesce(nom, '0') FROM employes_maj WHERE id_employe <> 0
+  UNION SELECT 'chantiers', coalesce(id_chantier, '0'), 'zone', 'avant', CAST(coalesce(zone, 0) AS VARCHAR) FROM chantiers
+  UNION SELECT 'chantiers', coalesce(id_chantier, '0'), 'zone', 'apres', CAST(coalesce(zone, 0) AS VARCHAR) FROM chantiers_maj
+), listes AS (
+  SELECT table_name, id, colonne, coalesce(list(valeur ORDER BY valeur) FILTER (cote = 'avant'), []) AS avant,
+         list(valeur ORDER BY valeur) FILTER (cote = 'apres') AS apres
+  FROM valeurs GROUP BY 1, 2, 3
+)
+SELECT * FROM listes WHERE apres IS NOT NULL AND avant <> apres
+"""
+
 # Stored roster after the update batch; a repeated id keeps its largest (prenom, nom).
 UPSERT_EMPLOYES_SQL = """
 WITH base AS (
@@ -83,43 +101,46 @@ SELECT * FROM batch
 """
 
 # Audit of a two-step refresh (landed tables, then update batches) and the
-# reference checks on the final tables.
+# reference checks on the final tables. Of each table, the outcomes add up to the rows read.
 TIMESHEET_REFRESH_AUDIT_SQL = """
-WITH staff0 AS (SELECT DISTINCT coalesce(id_employe, 0) AS id FROM employes WHERE coalesce(id_employe, 0) <> 0),
-staff1 AS (SELECT DISTINCT coalesce(id_employe, 0) AS id FROM employes_maj WHERE coalesce(id_employe, 0) <> 0),
-sites0 AS (SELECT DISTINCT coalesce(id_chantier, '0') AS id FROM chantiers),
-sites1 AS (SELECT DISTINCT coalesce(id_chantier, '0') AS id FROM chantiers_maj),
-prep0 AS (SELECT coalesce(id_employe, 0) AS id_employe, date, coalesce(id_chantier, '0') AS id_chantier
-          FROM pointages WHERE coalesce(id_employe, 0) <> 0),
-prep1 AS (SELECT coalesce(id_employe, 0) AS id_employe, date, coalesce(id_chantier, '0') AS id_chantier
-          FROM pointages_corrections WHERE coalesce(id_employe, 0) <> 0),
-keys0 AS (SELECT DISTINCT id_employe, date, id_chantier FROM prep0 WHERE date IS NOT NULL),
-keys1 AS (SELECT DISTINCT id_employe, date, id_chantier FROM prep1 WHERE date IS NOT NULL),
-entries AS (SELECT * FROM keys0 UNION SELECT * FROM keys1),
-staff AS (SELECT id FROM staff0 UNION SELECT id FROM staff1),
-sites AS (SELECT id FROM sites0 UNION SELECT id FROM sites1)
-SELECT 'initial' AS lot, 'employes' AS table_name, 'inserted' AS outcome, count(*) AS rows FROM staff0
-UNION ALL SELECT 'initial', 'employes', 'replaced', 0
-UNION ALL SELECT 'initial', 'employes', 'rejected', 0
-UNION ALL SELECT 'initial', 'chantiers', 'inserted', count(*) FROM sites0
-UNION ALL SELECT 'initial', 'chantiers', 'replaced', 0
-UNION ALL SELECT 'initial', 'chantiers', 'rejected', 0
-UNION ALL SELECT 'initial', 'pointages', 'inserted', count(*) FROM keys0
-UNION ALL SELECT 'initial', 'pointages', 'replaced', 0
-UNION ALL SELECT 'initial', 'pointages', 'rejected', count(*) FROM prep0 WHERE date IS NULL
-UNION ALL SELECT 'maj', 'employes', 'inserted', count(*) FROM staff1 WHERE id NOT IN (SELECT id FROM staff0)
-UNION ALL SELECT 'maj', 'employes', 'replaced', count(*) FROM staff1 WHERE id IN (SELECT id FROM staff0)
-UNION ALL SELECT 'maj', 'employes', 'rejected', 0
-UNION ALL SELECT 'maj', 'chantiers', 'inserted', count(*) FROM sites1 WHERE id NOT IN (SELECT id FROM sites0)
-UNION ALL SELECT 'maj', 'chantiers', 'replaced', count(*) FROM sites1 WHERE id IN (SELECT id FROM sites0)
-UNION ALL SELECT 'maj', 'chantiers', 'rejected', 0
-UNION ALL SELECT 'maj', 'pointages', 'inserted', count(*) FROM keys1 k
-  WHERE NOT EXISTS (SELECT 1 FROM keys0 o WHERE o.id_employe = k.id_employe AND o.date = k.date
-                    AND o.id_chantier = k.id_chantier)
-UNION ALL SELECT 'maj', 'pointages', 'replaced', count(*) FROM keys1 k
-  WHERE EXISTS (SELECT 1 FROM keys0 o WHERE o.id_employe = k.id_employe AND o.date = k.date
-                AND o.id_chantier = k.id_chantier)
-UNION ALL SELECT 'maj', 'pointages', 'rejected', count(*) FROM prep1 WHERE date IS NULL
+WITH landed AS (
+  SELECT 'initial' AS lot, 'employes' AS table_name, CAST(coalesce(id_employe, 0) AS VARCHAR) AS id,
+         coalesce(id_employe, 0) = 0 AS rejected, NULL AS place FROM employes
+  UNION ALL SELECT 'maj', 'employes', CAST(coalesce(id_employe, 0) AS VARCHAR), coalesce(id_employe, 0) = 0, NULL FROM employes_maj
+  UNION ALL SELECT 'initial', 'chantiers', coalesce(id_chantier, '0'), false, NULL FROM chantiers
+  UNION ALL SELECT 'maj', 'chantiers', coalesce(id_chantier, '0'), false, NULL FROM chantiers_maj
+  UNION ALL SELECT 'initial', 'pointages', concat_ws('|', id_employe, date, coalesce(id_chantier, '0')),
+         coalesce(id_employe, 0) = 0 OR date IS NULL,
+         {'at': loaded_at, 'file': source_file, 'line': source_row} FROM pointages
+  UNION ALL SELECT 'maj', 'pointages', concat_ws('|', id_employe, date, coalesce(id_chantier, '0')),
+         coalesce(id_employe, 0) = 0 OR date IS NULL,
+         {'at': loaded_at, 'file': source_file, 'line': source_row} FROM pointages_corrections
+), keys AS (
+  SELECT lot, table_name, id, count(*) AS n, max(place) AS place FROM landed WHERE NOT rejected GROUP BY 1, 2, 3
+), marked AS (
+  SELECT k.lot, k.table_name, CASE WHEN o.id IS NULL THEN 'inserted' WHEN o.place > k.place THEN 'outdated'
+         ELSE 'replaced' END AS outcome
+  FROM keys k LEFT JOIN keys o ON k.lot = 'maj' AND o.lot = 'initial' AND o.table_name = k.table_name AND o.id = k.id
+), counts AS (
+  SELECT lot, table_name, outcome, 1 AS n FROM marked
+  UNION ALL SELECT lot, table_name, 'repeated', n - 1 FROM keys
+  UNION ALL SELECT lot, table_name, 'rejected', 1 FROM landed WHERE rejected
+  UNION ALL SELECT lot, table_name, outcome, 0
+  FROM (VALUES ('initial'), ('maj')) l(lot), (VALUES ('employes'), ('chantiers'), ('pointages')) t(table_name),
+       (VALUES ('inserted'), ('replaced'), ('outdated'), ('repeated'), ('rejected')) o(outcome)
+), entries AS (
+  SELECT DISTINCT coalesce(id_employe, 0) AS id_employe, date, coalesce(id_chantier, '0') AS id_chantier
+  FROM (SELECT id_employe, date, id_chantier FROM pointages
+        UNION ALL SELECT id_employe, date, id_chantier FROM pointages_corrections)
+  WHERE coalesce(id_employe, 0) <> 0 AND date IS NOT NULL
+), staff AS (
+  SELECT DISTINCT id_employe AS id FROM (SELECT id_employe FROM employes UNION ALL SELECT id_employe FROM employes_maj)
+  WHERE coalesce(id_employe, 0) <> 0
+), sites AS (
+  SELECT DISTINCT coalesce(id_chantier, '0') AS id
+  FROM (SELECT id_chantier FROM chantiers UNION ALL SELECT id_chantier FROM chantiers_maj)
+)
+SELECT lot, table_name, outcome, CAST(sum(n) AS BIGINT) AS rows FROM counts GROUP BY 1, 2, 3
 UNION ALL SELECT 'controle', 'pointages', 'employe inconnu', count(*) FROM entries
   WHERE id_employe NOT IN (SELECT id FROM staff)
 UNION ALL SELECT 'controle', 'pointages', 'chantier inconnu', count(*) FROM entries

@@ -7,14 +7,14 @@ split at month ends). Tests compare them with the DataFrame plans.
 """
 
 # Entries as stored after loading both batches: filled, dated, employee known,
-# one row per key, a later batch or later landing winning.
+# one row per key, the latest landing winning.
 _ENTRIES = """
 WITH landed AS (
-  SELECT 0 AS batch, * FROM pointages
+  SELECT * FROM pointages
   UNION ALL BY NAME
-  SELECT 1 AS batch, * FROM pointages_corrections
+  SELECT * FROM pointages_corrections
 ), prepared AS (
-  SELECT batch, loaded_at, source_file, source_row, date,
+  SELECT loaded_at, source_file, source_row, date,
          coalesce(id_employe, 0) AS id_employe,
          coalesce(id_chantier, '0') AS id_chantier,
          coalesce(CASE WHEN isnan(nb_heure) THEN NULL ELSE nb_heure END, 0.0) AS nb_heure,
@@ -25,8 +25,7 @@ WITH landed AS (
 ), entries AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY id_employe, date, id_chantier
-                                 ORDER BY batch DESC, loaded_at DESC, source_file DESC,
-                                          source_row DESC) AS rn
+                                 ORDER BY loaded_at DESC, source_file DESC, source_row DESC) AS rn
     FROM prepared) WHERE rn = 1
 ), sites AS (
   SELECT coalesce(id_chantier, '0') AS site, max(zone) AS zone FROM (
@@ -90,3 +89,11 @@ SELECT id_employe, prenom, nom, annee, mois_num, mois, zone,
        CAST(sum(transport) AS BIGINT) AS transport
 FROM daily GROUP BY id_employe, prenom, nom, annee, mois_num, mois, zone
 """
+
+# Per site and month, over all employees.
+SITE_HOURS_SQL = _ENTRIES + """
+SELECT id_chantier, CAST(year(date) AS INT) AS annee, CAST(month(date) AS INT) AS mois_num, sum(nb_heure) AS nb_heure,
+       CAST(sum(chauffeur) AS BIGINT) AS chauffeur, CAST(sum(trajet) AS BIGINT) AS trajet,
+       CAST(sum(transport) AS BIGINT) AS transport
+FROM entries WHERE id_chantier <> 'abs' GROUP BY 1, 2, 3
+"""

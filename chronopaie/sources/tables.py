@@ -11,19 +11,18 @@ Two layouts are offered:
   that finished. Readers take the newest finished version, so a failed or
   half-written refresh is never seen.
 * ``MonthlyTable`` for time entries: the table is partitioned by calendar year
-  and month, and a refresh rewrites only the months its batch touches, with
-  dynamic partition overwrite. A row never changes month, because the day
-  worked is part of its key.
+  and month. New rows are added as new files, and only months in which rows
+  are replaced are rewritten, with dynamic partition overwrite. A row never
+  changes month, because the day worked is part of its key.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -139,42 +138,41 @@ class MonthlyTable:
                 return False
             raise
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+    def read(self, months: list[tuple[int, int]] | None = None) -> DataFrame:
+        """All stored rows, or those of ``months`` (year and month), without reading the other months' files."""
+        table = self.spark.read.parquet(self.path)
+        return table if months is None else table.where(in_months(months))
 
-    def stage(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` once to a new staging folder, by month, and read it back.
+    def written(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` once to a new folder beside the table and read it back.
 
-        Later steps read the staged rows instead of recomputing ``df``, and a
+        Later steps read the written rows instead of recomputing ``df``, and a
         lost executor costs a re-read of them, not a recomputation.
         """
-        staged = f"{self.staging_root}/{uuid.uuid4().hex}"
-        df.write.mode("overwrite").partitionBy(*self.PARTITIONS).parquet(staged)
-        return self.spark.read.schema(df.schema).parquet(staged)
+        return written_copy(df, f"{self.staging_root}/{uuid.uuid4().hex}")
+
+    def append(self, df: DataFrame) -> None:
+        """Add rows as new files of their months."""
+        df.write.mode("append").partitionBy(*self.PARTITIONS).parquet(self.path)
 
-    def replace_months(self, df: DataFrame, reads_table: bool = True, drop: tuple[str, ...] = ()) -> DataFrame:
+    def replace_months(self, df: DataFrame) -> None:
         """Overwrite exactly the months present in ``df``; others stay.
 
-        When ``df`` reads this table it is staged in its own folder first, so
-        the overwrite never reads the files it replaces; otherwise it is
-        written straight to the table. Columns in ``drop`` are kept in the
-        staged rows but not stored. Returns the rows written, staged or
-        stored, for counting.
+        ``df`` may read this table: it is written beside it first, so the
+        overwrite never reads the files it replaces.
         """
-        source = self.stage(df) if reads_table else df
+        source = self.written(df)
         previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            source.drop(*drop).write.mode("overwrite").partitionBy(*self.PARTITIONS).parquet(self.path)
+            source.write.mode("overwrite").partitionBy(*self.PARTITIONS).parquet(self.path)
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        return source if reads_table else self.read()
 
 
-def local_path(path: str) -> str | None:
-    """Plain file-system path of ``path`` when it is local, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
+def in_months(months: list[tuple[int, int]]) -> Column:
+    """Whether a row of a monthly table lies in one of ``months``."""
+    found = F.lit(False)
+    for year, month in months:
+        found = found | ((F.col("annee") == year) & (F.col("mois_num") == month))
+    return found

@@ -140,6 +140,13 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_pylist(records, schema=_ARROW_SCHEMA)
 
 
+def dealt_files(files: DataFrame) -> DataFrame:
+    """Files dealt out by path, so that a table in few splits still keeps every core busy."""
+    spark = files.sparkSession
+    return files.repartition(max(spark.sparkContext.defaultParallelism,
+                                 int(spark.conf.get("spark.sql.shuffle.partitions"))), "path")
+
+
 def decode_workbooks(files: DataFrame) -> DataFrame:
     """Decode a table of workbook files into entry rows plus one row per unreadable file.
 
@@ -152,11 +159,8 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     """
     ship(xlsx, __name__)
     landed = "modified" if "modified" in files.columns else "modificationTime"
-    # dealt out by path, so that a table in few splits still keeps every core busy
-    inputs = files.select("path", "content", F.col(landed).cast("timestamp").alias("loaded_at")).repartition(
-        max(files.sparkSession.sparkContext.defaultParallelism,
-            int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "path")
-    return inputs.mapInArrow(_decode_batches, DECODED_SCHEMA)
+    inputs = files.select("path", "content", F.col(landed).cast("timestamp").alias("loaded_at"))
+    return dealt_files(inputs).mapInArrow(_decode_batches, DECODED_SCHEMA)
 
 
 def decoded_entries(decoded: DataFrame) -> DataFrame:
@@ -167,3 +171,42 @@ def decoded_entries(decoded: DataFrame) -> DataFrame:
 def unreadable_files(decoded: DataFrame) -> DataFrame:
     """One row per file that could not be read: ``source_file, loaded_at, erreur``."""
     return decoded.where(F.col("erreur").isNotNull()).select("source_file", "loaded_at", "erreur")
+
+
+EXPECTED_HEADINGS = [name for name in ENTRY_COLUMNS if name != "commentaire"]
+FORMAT_SCHEMA = ("path STRING, lisible BOOLEAN, manquantes ARRAY<STRING>, en_trop ARRAY<STRING>, lignes BIGINT")
+
+
+def file_format(content: bytes | None) -> dict:
+    """Whether a workbook can be read, and how its headings differ from those expected."""
+    try:
+        if content is None:
+            raise xlsx.UnreadableWorkbook("no content")
+        rows, _ = xlsx.sheet_rows(content, check_all=True)
+    except xlsx.UnreadableWorkbook:
+        return {"lisible": False}
+    headings = {xlsx.to_text(value)[0] for value in rows[0][1].values()} if rows else set()
+    return {"lisible": True, "manquantes": sorted(set(EXPECTED_HEADINGS) - headings),
+            "en_trop": sorted(headings - set(EXPECTED_HEADINGS)), "lignes": sum(bool(cells) for _, cells in rows[1:])}
+
+
+def _format_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts = pa.list_(pa.string())
+    schema = pa.schema([("path", pa.string()), ("lisible", pa.bool_()), ("manquantes", texts), ("en_trop", texts),
+                        ("lignes", pa.int64())])
+    for batch in batches:
+        rows = [{"path": path.as_py(), **file_format(content.as_py())} for path, content in zip(*batch.columns, strict=True)]
+        yield pa.RecordBatch.from_pylist(rows, schema=schema)
+
+
+def workbook_formats(files: DataFrame) -> DataFrame:
+    """Per workbook, whether it can be read and which columns it lacks or adds.
+
+    A workbook sent without a column loses its allowances unless it is sent
+    again. ``lisible`` is false for an incomplete file, whose other columns are
+    NULL. ``manquantes`` and ``en_trop`` list headings of the first sheet that are
+    missing or not expected, compared exactly; ``lignes`` counts the rows below
+    them that hold anything.
+    """
+    ship(xlsx, __name__)
+    return dealt_files(files.select("path", "content")).mapInArrow(_format_batches, FORMAT_SCHEMA)

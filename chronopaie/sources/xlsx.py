@@ -76,27 +76,37 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     return [_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iter(f"{MAIN}si")]
 
 
-def read_cells(content: bytes) -> tuple[list[tuple[int, dict[int, object]]], bool]:
-    """Rows of the first sheet as ``(row number, {column: value})`` and the date system.
+def sheet_rows(content: bytes, check_all: bool = False) -> tuple[list[tuple[int, dict[int, object]]], bool]:
+    """All rows of the first sheet as ``(row number, {column: value})`` and the date system.
 
     Values are ``str`` for text cells, ``float`` for numbers (dates included;
-    a formula gives its cached value), ``bool`` for booleans; blank cells are
-    absent. Raises ``UnreadableWorkbook`` for anything that is not a workbook.
+    a formula gives its cached value), ``bool`` for booleans; empty cells are
+    absent. Raises ``UnreadableWorkbook`` for anything that is not a workbook,
+    and with ``check_all`` also if a part that isn't read is damaged.
     """
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as z:
+            if check_all and (damaged := z.testzip()):
+                raise UnreadableWorkbook(f"{damaged} is damaged")
             path, date1904 = _first_sheet_path(z)
             strings = _shared_strings(z)
             sheet = ET.fromstring(z.read(path))
-        numbered = [(int(row.get("r", position)), _row_cells(row, strings))
-                    for position, row in enumerate(sheet.iter(f"{MAIN}row"), start=1)]
+        return [(int(row.get("r", position)), _row_cells(row, strings))
+                for position, row in enumerate(sheet.iter(f"{MAIN}row"), start=1)], date1904
     except DAMAGE as err:
         raise UnreadableWorkbook(f"{type(err).__name__}: {err}") from err
-    return [(number, cells) for number, cells in numbered if cells], date1904
+
+
+def read_cells(content: bytes) -> tuple[list[tuple[int, dict[int, object]]], bool]:
+    """The rows of ``sheet_rows`` that hold values, without cells that stand for a missing one."""
+    rows, date1904 = sheet_rows(content)
+    kept = ((number, {column: value for column, value in cells.items()
+                      if not (isinstance(value, str) and value.strip() in MISSING)}) for number, cells in rows)
+    return [(number, cells) for number, cells in kept if cells], date1904
 
 
 def _row_cells(row: ET.Element, strings: list[str]) -> dict[int, object]:
-    """Values of one sheet row by column, blank cells and missing-value markers left out."""
+    """Values of one sheet row by column, empty cells left out."""
     cells: dict[int, object] = {}
     for column, cell in enumerate(row.iter(f"{MAIN}c")):
         ref = cell.get("r")
@@ -116,7 +126,7 @@ def _row_cells(row: ET.Element, strings: list[str]) -> dict[int, object]:
             value = raw.text.strip() == "1"
         else:
             value = float(raw.text)
-        if not (isinstance(value, str) and value.strip() in MISSING):
+        if value != "":
             cells[column] = value
     return cells
 

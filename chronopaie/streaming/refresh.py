@@ -26,6 +26,7 @@ WORKBOOK_FILE_SCHEMA = "path STRING, modified TIMESTAMP, length BIGINT, content
 def landed_workbooks(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the ``.xlsx`` files landing anywhere under ``landing``."""
     reader = (spark.readStream.format("binaryFile")
+              .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
               .option("pathGlobFilter", "*.xlsx")
               .option("recursiveFileLookup", "true"))
     if files_per_batch:

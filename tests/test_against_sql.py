@@ -14,6 +14,8 @@ CASES = {
     "upsert_chantiers": (jobs.upsert_chantiers, quality_sql.UPSERT_CHANTIERS_SQL),
     "dimension_duplicates": (jobs.dimension_duplicates, quality_sql.DIMENSION_DUPLICATES_SQL),
     "namesake_employees": (jobs.namesake_employees, quality_sql.NAMESAKE_EMPLOYEES_SQL),
+    "dimension_changes": (jobs.dimension_changes, quality_sql.DIMENSION_CHANGES_SQL),
+    "site_hours": (jobs.site_hours, payroll_sql.SITE_HOURS_SQL),
     "daily_timesheet": (jobs.daily_timesheet, payroll_sql.DAILY_TIMESHEET_SQL),
     "weekly_overtime": (jobs.weekly_overtime, payroll_sql.WEEKLY_OVERTIME_SQL),
     "monthly_payroll": (jobs.monthly_payroll, payroll_sql.MONTHLY_PAYROLL_SQL),
