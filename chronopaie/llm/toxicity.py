@@ -13,8 +13,8 @@ Neighbours vote with their cosine. Examples stand for as many labelled texts
 as their label was sampled from, so a score is the share of toxic texts in the
 neighbourhood.
 
-Texts without such terms are searched for in a second index, which holds all
-labelled examples over all their words. As ordinary words make most texts a
+Texts without such terms are searched for in a second index of the same kind,
+which holds all labelled examples over all their words. As ordinary words make most texts a
 little alike, only near examples count there, the nearest by far the most, and
 the share of toxic texts among the labelled texts without such terms counts as
 one more, faint neighbour. Examples that have such terms are evidence but don't
@@ -36,9 +36,11 @@ from chronopaie.llm import members, text, training
 from chronopaie.llm.storage import Workspace
 from chronopaie.llm.training import labelled_texts
 
-STEMS = (4, 5, 6)
+STEMS = (5, 7, 9)
 NEIGHBOURS = 15
 BLOCK = 64
+#: Neighbours vote with this power of their cosine.
+NEARNESS = 3
 MOST_TERMS = 4096
 LETTERS = text.byte_class((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 
@@ -48,24 +50,33 @@ LEAST_COSINE = 0.3
 #: Over all words, neighbours vote with this power of their cosine, and the share among all with ``FAINT``.
 SHARPNESS, FAINT = 8, 0.1
 COMMON = 20
+#: Examples in a block there; with more, the greatest weights of many rare words would add up to bounds that rule out little.
+FEW = 8
 
 
 class WordIndex(NamedTuple):
-    """All examples as unit vectors over all their words: for each word (sorted) the examples that have it.
+    """All examples as unit vectors over all their words, in blocks of ``FEW``.
 
-    ``examples`` and ``weights`` of word ``i`` begin at ``bounds[i]``. ``common`` is the length of
-    each example's part in common words, those in one of ``COMMON`` examples.
+    Word ``i`` of ``words`` (sorted) stands in the ``blocks`` from ``lists[i]`` on, with at most the weight ``greatest``
+    there; ``common`` bounds the length of a block's examples in common words, those in one of ``COMMON`` examples.
+    The words of example ``k`` are the ``places`` from ``starts[k]`` on, with their ``weights``. ``query`` has room for
+    the weights of the text that is compared, and is zero otherwise.
     """
 
     words: np.ndarray
     idf: np.ndarray
-    bounds: np.ndarray
-    examples: np.ndarray
+    is_common: np.ndarray
+    lists: np.ndarray
+    blocks: np.ndarray
+    greatest: np.ndarray
+    common: np.ndarray
+    starts: np.ndarray
+    places: np.ndarray
     weights: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
     counts_for: np.ndarray
-    common: np.ndarray
+    query: np.ndarray
 
 
 class Index(NamedTuple):
@@ -178,55 +189,75 @@ def _word_index(sample: DataFrame, shares: dict, silent: np.ndarray) -> WordInde
     """Index the whole sample, whose size is bounded, over all its words; examples with ids in ``silent`` don't vote."""
     rows = sample.mapInArrow(_worded, "id BIGINT, label INT, words ARRAY<BIGINT>, times ARRAY<INT>"
                              ).orderBy("id").toArrow().combine_chunks()
-    labels = rows["label"].to_numpy()
     lists = rows["words"].combine_chunks()
-    example = np.repeat(np.arange(len(rows), dtype=np.int32), lists.value_lengths().to_numpy())
+    sizes = lists.value_lengths().to_numpy()
+    example = np.repeat(np.arange(len(rows)), sizes)
     words, place = np.unique(lists.flatten().to_numpy().view(np.uint64), return_inverse=True)
     having = np.bincount(place, minlength=len(words))
     idf = np.log((len(rows) + 1) / (having + 1))
     weights = (1 + np.log(rows["times"].combine_chunks().flatten().to_numpy())) * idf[place]
-    norms = np.sqrt(np.bincount(example, weights * weights, len(rows)))
-    weights /= np.maximum(norms[example], 1e-12)
-    common = np.sqrt(np.bincount(example, weights * weights * (having[place] * COMMON >= len(rows)), len(rows)))
-    order = np.argsort(place, kind="stable")
-    return WordIndex(words, idf, np.append(0, np.cumsum(having)), example[order].astype(np.intp), weights[order],
-                     rows["id"].to_numpy(), labels,
-                     np.where(np.isin(rows["id"].to_numpy(), silent), 0, [1 / shares[x] for x in labels.tolist()]), common)
-
-
-def _summed(place: np.ndarray, weights: np.ndarray, index: WordIndex) -> np.ndarray:
-    """What the words at ``place`` add to the cosine of each example."""
-    if not len(place):
-        return np.zeros(len(index.ids))
-    begin, end = index.bounds[place], index.bounds[place + 1]
-    spans = [slice(a, b) for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
-    parts = np.concatenate([index.weights[span] for span in spans]) * np.repeat(weights, end - begin)
-    return np.bincount(np.concatenate([index.examples[span] for span in spans]), parts, len(index.ids))
+    weights /= np.maximum(np.sqrt(np.bincount(example, weights * weights, len(rows))), 1e-12)[example]
+    # examples that share their weightiest common word, mostly of one language, stand together
+    is_common = having * COMMON >= len(rows)
+    heaviest = np.lexsort((weights * is_common[place], example))
+    filled = sizes > 0
+    lead = np.full(len(rows), -1)
+    lead[filled] = place[heaviest][np.cumsum(sizes)[filled] - 1]
+    order = np.argsort(lead, kind="stable")
+    rank = np.argsort(order)
+    moved = np.argsort(rank[example], kind="stable")
+    example, place, weights = rank[example][moved], place[moved], weights[moved]
+
+    block = example // FEW
+    common = np.zeros(-(-len(rows) // FEW))
+    np.maximum.at(common, np.arange(len(rows)) // FEW,
+                  np.sqrt(np.bincount(example, weights * weights * is_common[place], len(rows))))
+    pairs, own = np.unique(place * len(common) + block, return_inverse=True)
+    greatest = np.zeros(len(pairs))
+    np.maximum.at(greatest, own, weights)
+    ids, labels = rows["id"].to_numpy()[order], rows["label"].to_numpy()[order]
+    return WordIndex(words, idf, is_common, np.searchsorted(pairs, np.arange(len(words) + 1) * len(common)), pairs % max(len(common), 1),
+                     greatest, common, np.searchsorted(example, np.arange(len(rows) + 1)), place, weights, ids, labels,
+                     np.where(np.isin(ids, silent), 0, [1 / shares[x] for x in labels.tolist()]), np.zeros(len(words)))
 
 
 def nearest_by_words(words: np.ndarray, times: np.ndarray, index: WordIndex) -> tuple[np.ndarray, np.ndarray]:
     """At most ``NEIGHBOURS`` nearest examples of a text given by its words, from ``LEAST_COSINE`` on, and their cosines.
 
-    Common words, which most of the index is about, are left for last: they can add no more than the product of the
-    lengths of both texts' parts in them, which is mostly too little for any example. Results are exact.
+    The greatest weights of the text's words in a block bound how near its examples can be. Common words, which
+    stand in every block, add no more than the product of both texts' lengths in them. Blocks are visited from the
+    highest bound down, until enough nearer examples are known; results are exact.
     """
+    none = np.zeros(0, np.int64), np.zeros(0)
     place = np.minimum(np.searchsorted(index.words, words), len(index.words) - 1)
     known = index.words[place] == words
     # words that no example has make the text less like any
     weights = (1 + np.log(times)) * np.where(known, index.idf[place], np.log(len(index.ids) + 1))
     place, norm = place[known], np.sqrt((weights * weights).sum())
     if not len(place) or not norm:
-        return np.zeros(0, np.int64), np.zeros(0)
+        return none
     weights = weights[known] / norm
-    common = (index.bounds[place + 1] - index.bounds[place]) * COMMON >= len(index.ids)
-    cosines = _summed(place[~common], weights[~common], index)
-    most = cosines + np.sqrt((weights[common] ** 2).sum()) * index.common
-    if most.max() < LEAST_COSINE - 1e-4:
-        return np.zeros(0, np.int64), np.zeros(0)
-    cosines = np.round(cosines + _summed(place[common], weights[common], index), 5)
-    near = np.flatnonzero(cosines >= LEAST_COSINE)
-    near = near[np.argsort(-cosines[near], kind="stable")[:NEIGHBOURS]]
-    return near, cosines[near]
+    common = index.is_common[place]
+    bounds = np.sqrt((weights[common] ** 2).sum()) * index.common + 1e-4
+    begin, end = index.lists[place[~common]], index.lists[place[~common] + 1]
+    entries = np.arange((end - begin).sum()) + np.repeat(begin - (np.cumsum(end - begin) - (end - begin)), end - begin)
+    bounds += np.bincount(index.blocks[entries], index.greatest[entries] * np.repeat(weights[~common], end - begin), len(bounds))
+    near, cosines = none
+    index.query[place] = weights
+    for block in np.argsort(-bounds, kind="stable").tolist():
+        if bounds[block] < LEAST_COSINE or (len(near) == NEIGHBOURS and bounds[block] < cosines[-1]):
+            break
+        starts = index.starts[block * FEW:(block + 1) * FEW + 1]
+        theirs = slice(starts[0], starts[-1])
+        shared = np.append(0, np.cumsum(index.query[index.places[theirs]] * index.weights[theirs]))
+        sums = np.diff(shared[starts - starts[0]])
+        found = np.round(sums, 5)
+        some = np.flatnonzero(found >= LEAST_COSINE)
+        near, cosines = np.append(near, block * FEW + some), np.append(cosines, found[some])
+        best = np.lexsort((index.ids[near], -cosines))[:NEIGHBOURS]
+        near, cosines = near[best], cosines[best]
+    index.query[place] = 0
+    return near, cosines
 
 
 def toxicity_index(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -336,7 +367,7 @@ def _scored(batches: Iterator[pa.RecordBatch], index: Index) -> Iterator[pa.Reco
             if not len(some) or not len(index.ids):
                 continue
             best, cosines = nearest(_unit(counts, index.idf).astype(np.float32), index)
-            votes = np.where(best >= 0, cosines * index.weights[best], 0)
+            votes = np.where(best >= 0, cosines**NEARNESS * index.weights[best], 0)
             scores[run.first + some] = (votes * index.toxic[best]).sum(1) / np.maximum(votes.sum(1), 1e-12)
             for i, near, near_cosines in zip(some, best, cosines, strict=True):
                 evidence[run.first + i] = _evidence(near, near_cosines, index)

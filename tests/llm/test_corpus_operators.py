@@ -152,7 +152,8 @@ def test_learnt_operators_on_held_out_documents(spark, corpus):
 
     index = toxicity.toxicity_index(documents, labels.filter(~held))
     toxic = toxicity.score_toxicity(documents.filter(held), index)
-    assert accuracy(toxic, labels, (F.col("score") >= 0.3) == (F.col("toxic") == 1)) > 0.93
+    assert accuracy(toxic, labels, (F.col("score") >= 0.3) == (F.col("toxic") == 1)) > 0.97
+    assert accuracy(toxic, labels.filter("toxic = 1"), F.col("score") >= 0.3) >= 0.9
     assert toxicity.score_toxicity(odd, index).filter("size(evidence) = 0").count() == 5
 
 
@@ -166,6 +167,26 @@ def test_block_bounds_never_lose_a_neighbour():
     assert np.allclose(cosines, -np.sort(-(examples[:50] @ examples.T), 1)[:, :toxicity.NEIGHBOURS], atol=1e-4)
 
 
+def test_word_index_finds_what_a_full_comparison_finds(spark):
+    rnd = random.Random(4)
+    common, rare = made_words(1, 30, "abc"), made_words(2, 3000, "defghijkl")
+    texts = [" ".join(rnd.choices(common, k=40) + rnd.choices(rare, k=20)) for _ in range(150)]
+    texts += [" ".join(texts[i].split()[:50] + rnd.choices(rare, k=5)) for i in range(40)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(len(texts))], "doc_id BIGINT, toxic INT")
+    index = toxicity.toxicity_index(docs(spark, texts), labels).all_words
+    dense = np.zeros((len(index.ids), len(index.words)))
+    for k in range(len(dense)):
+        own = slice(index.starts[k], index.starts[k + 1])
+        dense[k, index.places[own]] = index.weights[own]
+    for k in range(len(dense)):
+        words = np.flatnonzero(dense[k])
+        near, cosines = toxicity.nearest_by_words(index.words[words], np.ones(len(words), np.int64), index)
+        weights = index.idf[words] / np.linalg.norm(index.idf[words])
+        every = np.sort(dense[:, words] @ weights)[::-1]
+        assert np.allclose(cosines, every[every >= toxicity.LEAST_COSINE][:toxicity.NEIGHBOURS], atol=1e-4)
+        assert len(near) == len(set(near.tolist())) > 0 and not index.query.any()
+
+
 def test_copies_of_toxic_texts_without_common_toxic_words_are_found(spark):
     # Made-up words stand for insults; no two toxic texts share any.
     texts = [" ".join(made_words(i, 40, "abcdefghijklm")) for i in range(60)]
