@@ -2,7 +2,8 @@
 
 A text is a bag of passages of ``PASSAGE`` words, and only the text has a
 label. Every passage is described by its make-up (letters, capitals, signs,
-repetition, word lengths) and encoded by a small hidden layer; gated attention
+repetition, word lengths) and by its triples of letters (how many of them
+labelled texts use, and which label these have) and encoded by a small hidden layer; gated attention
 learns from the texts' labels how much each passage says, and the weighted
 mean of the encodings gives the score. A long text that turns to junk half way
 is thus judged by that half, not by an average over all of it.
@@ -18,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronopaie.executors import ship
-from chronopaie.llm import text, training
-from chronopaie.llm.storage import given_rows, with_results
+from chronopaie.llm import text, training, whole_vectors
+from chronopaie.llm.storage import Workspace, given_rows, with_results
 from chronopaie.llm.training import Adam, labelled_texts
 
 PASSAGE = 64
@@ -35,13 +36,49 @@ _CLASSES = np.stack([
     text.byte_class((0x0A, 0x0A)),
     text.byte_class((0x80, 0xFF)),
 ])
-FEATURES = len(_CLASSES) + 7
+FEATURES = len(_CLASSES) + 9
+# Letters A-Z count as a-z, and whatever is no letter as a blank.
+_LETTERS = np.full(256, 0x20, np.uint64)
+_LETTERS[0x41:0x5B] = _LETTERS[0x61:0x7B] = np.arange(0x61, 0x7B)
+_LETTERS[0x80:] = np.arange(0x80, 0x100)
+#: Triples count by this many bits of their hash.
+TRIPLE_BITS = 18
+#: Fewer labelled texts than this say nothing about a triple.
+LEAST_TEXTS = 5
+#: A passage with this share of known triples is as good as one with all: new words and names are no junk.
+ENOUGH_KNOWN = 0.55
+#: One in so many good texts is also shown garbled, if it has this many bytes.
+GARBLED, LEAST_GARBLED = 8, 400
+
+
+def _triples(data: np.ndarray) -> np.ndarray:
+    """A number for each byte with the two that follow it."""
+    own = np.append(_LETTERS[data], np.full(2, 0x20, np.uint64))
+    packed = (own[:-2] << np.uint64(16)) | (own[1:-1] << np.uint64(8)) | own[2:]
+    return ((packed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TRIPLE_BITS)).astype(np.int32)
+
+
+def _texts_with(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each label and triple, how many texts have the triple; the last column counts all texts."""
+    totals = np.zeros((2, (1 << TRIPLE_BITS) + 1), np.int64)
+    for batch in batches:
+        labels = batch.column(0).to_numpy()
+        for run in text.runs(batch.column(1)):
+            for i, (a, b) in enumerate(zip(run.bounds[:-1], run.bounds[1:], strict=True), run.first):
+                totals[labels[i], np.append(np.unique(_triples(run.data[a:b])), -1)] += 1
+    yield whole_vectors.slots(totals)
+
+
+def triple_leanings(texts: np.ndarray) -> np.ndarray:
+    """How much more often texts of label 1 have each triple than others, as a logarithm; NaN for triples of few texts."""
+    rates = (texts[:, :-1] + 1) / (texts[:, -1:] + 2)
+    return np.where(texts[:, :-1].sum(0) >= LEAST_TEXTS, np.log(rates[1] / rates[0]), np.nan).astype(np.float32)
 
 
-def passage_features(run: text.Run) -> tuple[np.ndarray, np.ndarray]:
+def passage_features(run: text.Run, leanings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Features of the passages of each row, and where each row's passages begin and end.
 
-    A row without words has one passage, with all features zero but the first.
+    ``leanings`` are those of ``triple_leanings``. A row without words has one passage, with all features zero but the first.
     """
     found = text.words(run, text.NON_SPACE)
     counts = np.diff(found.bounds)
@@ -80,6 +117,10 @@ def passage_features(run: text.Run) -> tuple[np.ndarray, np.ndarray]:
     again[firsts] = 0
     own[:, at + 4] = np.add.reduceat(again, first) / words
     own[:, at + 5] = np.log1p(words) / 5
+    leaning = leanings[_triples(run.data)]
+    known = ~np.isnan(leaning)
+    own[:, at + 6] = np.minimum(np.add.reduceat(known, begin, dtype=np.int32) / size, ENOUGH_KNOWN)
+    own[:, at + 7] = np.add.reduceat(np.where(known, leaning, 0), begin) / size
     features[filled] = own
     return features, bounds
 
@@ -135,19 +176,38 @@ def scores(features: np.ndarray, starts: np.ndarray, w: dict[str, np.ndarray]) -
     return 1 / (1 + np.exp(-_attended((features - w["center"]) / w["spread"], starts, w)[0]))
 
 
-def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _garbled(run: text.Run, row: int) -> text.Run:
+    """A row's text with each letter a-z replaced by another one, the same all through."""
+    letters = np.random.default_rng(row).permutation(26).astype(np.uint8)
+    table = np.arange(256, dtype=np.uint8)
+    for first in (0x41, 0x61):
+        table[first:first + 26] = first + letters
+    begin, end = run.bounds[row:row + 2]
+    return text.Run(0, 1, table[run.data[begin:end]], np.array([0, end - begin]))
+
+
+def _described(batches: Iterator[pa.RecordBatch], leanings: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Features of labelled texts, and of some good ones garbled, which labelled junk may lack: these count as junk."""
     for batch in batches:
+        labels = batch.column(0).to_numpy()
         for run in text.runs(batch.column(1)):
-            features, bounds = passage_features(run)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(run.first, run.last - run.first),
-                 pa.ListArray.from_arrays(pa.array(bounds * FEATURES, pa.int32()), pa.array(features.ravel()))],
-                names=["label", "features"])
+            own = labels[run.first:run.last]
+            long = (own == 1) & (np.diff(run.bounds) >= LEAST_GARBLED)
+            made = [_garbled(run, row) for row in np.flatnonzero(long)[::GARBLED]]
+            for given, label in ((run, own), *((x, np.zeros(1, np.int32)) for x in made)):
+                features, bounds = passage_features(given, leanings)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(label, pa.int32()), pa.array([given is not run] * len(label)),
+                     pa.ListArray.from_arrays(pa.array(bounds * FEATURES, pa.int32()), pa.array(features.ravel()))],
+                    names=["label", "garbled", "features"])
 
 
 def _scored(batches: Iterator[pa.RecordBatch], w: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [scores(*(lambda f, b: (f, b[:-1]))(*passage_features(run)), w) for run in text.runs(batch.column(1))]
+        found = []
+        for run in text.runs(batch.column(1)):
+            features, bounds = passage_features(run, w["leanings"])
+            found.append(scores(features, bounds[:-1], w))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), *batch.columns[2:], pa.array(np.concatenate(found) if found else np.zeros(0))],
             names=["id", *batch.schema.names[2:], "score"])
@@ -160,18 +220,21 @@ def quality_model(documents: DataFrame, labels: DataFrame, id_column: str = "doc
     Each text counts by how many of its label the sample stands for, so
     scores keep the shares that the labels have.
     """
-    ship(text, training, __name__)
+    ship(text, training, whole_vectors, __name__)
     sample, shares = labelled_texts(documents, labels, id_column, text_column, label_column, texts_each)
-    rows = sample.select("label", "text").mapInArrow(
-        _described, "label INT, features ARRAY<FLOAT>").toArrow().combine_chunks()
+    sample = Workspace(documents.sparkSession, "quality").written(sample.select("label", "text"), "examples")
+    texts = whole_vectors.summed(sample.mapInArrow(_texts_with, "slot BIGINT, total BIGINT"), 2 * ((1 << TRIPLE_BITS) + 1))
+    leanings = triple_leanings(texts.reshape(2, -1))
+    rows = sample.mapInArrow(lambda batches: _described(batches, leanings), "label INT, garbled BOOLEAN, features ARRAY<FLOAT>"
+                             ).toArrow().combine_chunks()
     if not len(rows):
         return None
     lists = rows["features"].combine_chunks()
     features = lists.flatten().to_numpy().reshape(-1, FEATURES)
     sizes = lists.value_lengths().to_numpy() // FEATURES
     labels = rows["label"].to_numpy()
-    weights = np.array([1 / shares[x] for x in labels.tolist()])
-    return train(features, np.cumsum(sizes) - sizes, labels, weights / weights.mean())
+    weights = np.where(rows["garbled"].to_numpy(), 1.0, [1 / shares.get(x, 1.0) for x in labels.tolist()])
+    return train(features, np.cumsum(sizes) - sizes, labels, weights / weights.mean()) | {"leanings": leanings}
 
 
 def score_quality(documents: DataFrame, model: dict[str, np.ndarray] | None, id_column: str = "doc_id",
@@ -186,6 +249,6 @@ def score_quality(documents: DataFrame, model: dict[str, np.ndarray] | None, id_
     rows = given_rows(documents, id_column, text_column, whole_rows)
     if model is None:
         return rows.withColumn("score", F.lit(0.5)).drop("text").withColumnRenamed("id", id_column)
-    ship(text, training, __name__)
+    ship(text, training, whole_vectors, __name__)
     return rows.mapInArrow(lambda batches: _scored(batches, model), with_results(rows, score="double")
                            ).withColumnRenamed("id", id_column)

@@ -147,6 +147,11 @@ def test_learnt_operators_on_held_out_documents(spark, corpus):
     good = quality.quality_model(documents, labels.filter(~held))
     scored = quality.score_quality(documents.filter(held), good)
     assert accuracy(scored, labels, (F.col("score") >= 0.7) == (F.col("quality") == 1)) > 0.98
+    # letters exchanged one for another: good punctuation, but gibberish
+    plain, other = "abcdefghijklmnopqrstuvwxyz", "nopqrstuvwxyzabcdefghijklm"
+    garbled = documents.filter(held & (F.length("text") > 400)).withColumn(
+        "text", F.translate("text", plain + plain.upper(), other + other.upper()))
+    assert quality.score_quality(garbled, good).agg(F.avg("score")).first()[0] < 0.2
     whole = quality.score_quality(odd, good, whole_rows=True)
     assert whole.select("row.*").columns == odd.columns and whole.filter("score BETWEEN 0 AND 1").count() == 5
 
