@@ -23,25 +23,24 @@ from chronopaie.sources.workbooks import decode_workbooks
 
 @dataclass(frozen=True)
 class IngestResult:
-    """The stored entries, the quarantined files and rows, and the load counts."""
+    """The stored entries, the quarantined files and rows, the stored rows to look at, and the load counts."""
 
     table: DataFrame
     bad_files: DataFrame
     bad_rows: DataFrame
+    doubtful_rows: DataFrame
     audit: DataFrame
 
 
-def row_problem(rules: PayrollRules = DEFAULT_RULES) -> Column:
+def row_problem() -> Column:
     """Why a decoded entry row cannot be stored, or NULL when it can.
 
-    In order: a cell of the wrong type, no employee (blank or 0), no date,
-    hours below 0 or above ``rules.max_entry_hours``.
+    In order: a cell of the wrong type, no employee (blank or 0), no date.
     """
     return (
         F.when(F.col("defauts").isNotNull(), F.concat(F.lit("cellule illisible: "), F.col("defauts")))
         .when(F.coalesce(F.col("id_employe"), F.lit(0)) == 0, F.lit("employe manquant"))
         .when(F.col("date").isNull(), F.lit("date manquante"))
-        .when((F.col("nb_heure") < 0) | (F.col("nb_heure") > rules.max_entry_hours), F.lit("heures hors bornes"))
     )
 
 
@@ -54,17 +53,21 @@ def ingest_decoded(
     """Validate decoded workbook rows, quarantine failures and upsert the rest.
 
     ``quarantine`` is a folder; unreadable files go to ``fichiers`` and
-    rejected rows to ``lignes`` beneath it. They replace those of an earlier
-    attempt at the same batch, so a replay leaves one copy.
+    rejected rows to ``lignes`` beneath it. Rows with hours below 0 or above
+    ``rules.max_entry_hours`` are stored, since payroll adds up what was typed
+    until it is corrected, and listed in ``a_verifier``. All replace those of an
+    earlier attempt at the same batch, so a replay leaves one copy.
     """
     bad_files = decoded.where(F.col("erreur").isNotNull()).select("source_file", "loaded_at", "erreur")
-    checked = decoded.where(F.col("erreur").isNull()).drop("erreur").withColumn("motif", row_problem(rules))
+    checked = decoded.where(F.col("erreur").isNull()).drop("erreur").withColumn("motif", row_problem())
     bad_rows = checked.where(F.col("motif").isNotNull())
     good = checked.where(F.col("motif").isNull()).drop("motif", "defauts")
+    doubtful = good.where((F.col("nb_heure") < 0) | (F.col("nb_heure") > rules.max_entry_hours))
     bad_files.write.mode("overwrite").parquet(f"{quarantine}/fichiers")
     bad_rows.write.mode("overwrite").parquet(f"{quarantine}/lignes")
+    doubtful.write.mode("overwrite").parquet(f"{quarantine}/a_verifier")
     refreshed: RefreshResult = refresh_entries(store, good, on_duplicate="last")
-    return IngestResult(refreshed.table, bad_files, bad_rows, refreshed.audit)
+    return IngestResult(refreshed.table, bad_files, bad_rows, doubtful, refreshed.audit)
 
 
 def ingest_workbooks(

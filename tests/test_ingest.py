@@ -45,6 +45,7 @@ SCHEMA = "path STRING, modified TIMESTAMP, length BIGINT, content BINARY"
 EXPECTED = sorted([
     (1, JAN, "CH0000001", 9.5, 0, 0, 0),
     (2, JAN, "CH0000002", 6.0, 1, 0, 0),
+    (4, JAN, "CH0000002", -3.0, 0, 0, 0),
     (6, JAN, "abs", 7.0, 0, 0, 0),
     (7, FEB, "CH0000003", 4.0, 0, 0, 1),
 ])
@@ -70,9 +71,9 @@ def test_ingest_quarantines_and_keeps_latest_landing(spark):
     assert stored(result.table) == EXPECTED
     assert [r.source_file for r in result.bad_files.collect()] == ["depot/2024/02/fevrier.xlsx"]
     reasons = sorted((r.source_row, r.motif.split(":")[0]) for r in result.bad_rows.collect())
-    assert reasons == [(5, "employe manquant"), (6, "date manquante"), (7, "heures hors bornes"),
-                       (8, "cellule illisible")]
-    assert spark.read.parquet(f"{work}/quarantaine/lignes").count() == 4
+    assert reasons == [(5, "employe manquant"), (6, "date manquante"), (8, "cellule illisible")]
+    assert spark.read.parquet(f"{work}/quarantaine/lignes").count() == 3
+    assert [r.source_row for r in spark.read.parquet(f"{work}/quarantaine/a_verifier").collect()] == [7]
     months = sorted((r.annee, r.mois_num) for r in store.read().select("annee", "mois_num").distinct().collect())
     assert months == [(2024, 1), (2024, 2)]
 
@@ -112,7 +113,7 @@ def test_stream_resumes_after_a_stop(spark):
     _land(spark, landing, FILES[:1])
     run()
     assert stored(store.read()) == sorted([(1, JAN, "CH0000001", 7.0, 0, 1, 0), (2, JAN, "CH0000002", 6.0, 1, 0, 0),
-                                           (6, JAN, "abs", 7.0, 0, 0, 0)])
+                                           (4, JAN, "CH0000002", -3.0, 0, 0, 0), (6, JAN, "abs", 7.0, 0, 0, 0)])
     _land(spark, landing, FILES[1:2])
     _land(spark, landing, FILES[2:])
     query = run()

@@ -95,7 +95,7 @@ def test_workbook_files_landing_between_starts_are_stored_once(spark, tmp_path):
 
     (landing / "janvier.xlsx").write_bytes(FIRST)
     (landing / "notes.txt").write_text("not a workbook")
-    assert run() == 1 and store.read().count() == 3
+    assert run() == 1 and store.read().count() == 4
     os.utime(landing / "janvier.xlsx", (1_700_000_000, 1_700_000_000))
     (landing / "janvier_rectif1.xlsx").write_bytes(CORRECTION)
     assert run() == 2 and stored(store.read()) == EXPECTED
