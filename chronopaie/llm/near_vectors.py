@@ -7,10 +7,12 @@ their nearest pivots, so two vectors meet if they share two pivots or more;
 their cosine in double precision decides.
 
 The number of pivots grows with the square root of the table, and the number
-of lists with its square, so lists stay short as the table grows. A list that
-is long because many vectors are nearly equal is cut into blocks, and each
-pair of blocks is its own piece of work. Pieces return sums and a spanning
-forest, never the pairs they compared.
+of lists with its square, so lists stay short as the table grows. A long list is
+cut into blocks, and each pair of blocks is its own piece of work. Many nearly
+equal vectors have all their nearest pivots in common and would meet in each of
+their lists; such a cell has blocks of its own, which are compared with each
+other in one list only. Pieces return sums and a spanning forest, never the
+pairs they compared.
 
 For random 64-dimensional vectors, of pairs at a cosine of exactly 0.95 the
 index retrieves 99 % with 256 pivots and 97 % with 4096, and more above it.
@@ -20,6 +22,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +36,10 @@ from chronopaie.llm.components import connected_components
 from chronopaie.llm.storage import Workspace
 
 NEAREST = 6
-FEWEST_PIVOTS, MOST_PIVOTS = 128, 4096
+FEWEST_PIVOTS, MOST_PIVOTS = 128, 32_768
 BLOCK = 512
+#: Cells with blocks of their own, at most: those with the most vectors.
+MOST_CELLS = 65_536
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -89,29 +94,101 @@ def _lists_of(near: np.ndarray) -> np.ndarray:
     return high * (high - 1) // 2 + low
 
 
+def _cells_of(near: np.ndarray) -> np.ndarray:
+    """A hash of each vector's nearest pivots."""
+    cells = np.zeros(len(near), np.uint64)
+    for column in near.T:
+        cells = text.mixed(cells + column.astype(np.uint64) + np.uint64(1))
+    return cells.view(np.int64)
+
+
 def _counted(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Vectors by list, and by cell with its pivots."""
     for batch in batches:
         if len(batch):
-            lists, members = np.unique(_lists_of(_nearest(_matrix(batch.column(0)), pivots)), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(lists), pa.array(members)], names=["list", "members"])
+            near = _nearest(_matrix(batch.column(0)), pivots)
+            lists, members = np.unique(_lists_of(near), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(lists), pa.nulls(len(lists), pa.binary()), pa.array(members)],
+                                             names=["list", "cell", "members"])
+            cells, first, members = np.unique(_cells_of(near), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array([near[i].tobytes() for i in first], pa.binary()),
+                                              pa.array(members)], names=["list", "cell", "members"])
+
+
+class Blocks(NamedTuple):
+    """How long lists are cut; lists that aren't in ``lists`` (sorted) are one block.
 
+    The first ``light`` blocks of a list hold its vectors at random, the others up to ``total`` belong to its large
+    cells. Cell ``i`` of ``cells`` (sorted hashes, with pivots ``near``) has ``sizes[i]`` blocks, from ``firsts[i, k]`` on in
+    the ``k``-th list of its vectors.
+    """
 
-def _entries(batches: Iterator[pa.RecordBatch], pivots: np.ndarray | None, cuts_of: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """A row for each vector, list and pair of blocks that it takes part in."""
+    lists: np.ndarray
+    light: np.ndarray
+    total: np.ndarray
+    cells: np.ndarray
+    near: np.ndarray
+    sizes: np.ndarray
+    firsts: np.ndarray
+
+
+def _cut(lists: np.ndarray, members: np.ndarray, cells: np.ndarray, near: np.ndarray, held: np.ndarray) -> Blocks:
+    """Blocks for long lists with so many ``members``, and for large cells that hold so many of them."""
+    order = np.argsort(lists)
+    lists, light = lists[order], members[order].copy()
+    order = np.argsort(cells)
+    cells, near, held = cells[order], near[order], held[order]
+    sizes = -(-held // BLOCK)
+    places = np.searchsorted(lists, _lists_of(near)) if len(cells) else np.zeros((0, len(_LOW)), np.int64)
+    np.subtract.at(light, places, held[:, None])
+    light = np.maximum(-(-light // BLOCK), 1)
+    firsts, total = np.zeros_like(places), light.copy()
+    for i, own in enumerate(places):
+        firsts[i] = total[own]
+        total[own] += sizes[i]
+    return Blocks(lists, light, total, cells, near, sizes, firsts)
+
+
+def _blocks_of(ids: np.ndarray, near: np.ndarray, lists: np.ndarray, cut: Blocks) -> tuple[np.ndarray, ...]:
+    """For each vector and list: its own block, how many there are, and the first and number of those it skips."""
+    place = np.minimum(np.searchsorted(cut.lists, lists), max(len(cut.lists) - 1, 0))
+    long = cut.lists[place] == lists if len(cut.lists) else np.zeros(lists.shape, bool)
+    light, total = (np.where(long, x[place] if len(x) else 1, 1) for x in (cut.light, cut.total))
+    draw = text.mixed(ids.view(np.uint64))[:, None]
+    block = (draw % light.astype(np.uint64)).astype(np.int64)
+    skipped, skips = np.zeros_like(lists), np.zeros_like(lists)
+    if len(cut.cells):
+        hashes = _cells_of(near)
+        cell = np.minimum(np.searchsorted(cut.cells, hashes), len(cut.cells) - 1)
+        large = np.flatnonzero((cut.cells[cell] == hashes) & (cut.near[cell] == near).all(1))
+        cell = cell[large]
+        skipped[large] = cut.firsts[cell]
+        block[large] = cut.firsts[cell] + (draw[large] % cut.sizes[cell, None].astype(np.uint64)).astype(np.int64)
+        # the first list is that of the two smallest pivots, where the cell's own pairs count
+        skips[large, 1:] = cut.sizes[cell, None]
+    return block, total, skipped, skips
+
+
+def _entries(batches: Iterator[pa.RecordBatch], pivots: np.ndarray | None, cut: Blocks | int) -> Iterator[pa.RecordBatch]:
+    """A row for each vector, list and pair of blocks that it takes part in; without pivots, of one list in ``cut`` blocks."""
     for whole in batches:
         for at in range(0, len(whole), 1000):
             batch = whole.slice(at, 1000)
-            unit = _matrix(batch.column(2))
+            ids = batch.column(0).to_numpy()
             if pivots is None:
                 near, lists = np.zeros((len(batch), 0), np.int32), np.zeros((len(batch), 1), np.int64)
+                block = (text.mixed(ids.view(np.uint64)) % np.uint64(cut)).astype(np.int64)
+                total, skipped, skips = np.full(len(batch), cut), np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
             else:
-                near = _nearest(unit, pivots)
+                near = _nearest(_matrix(batch.column(2)), pivots)
                 lists = _lists_of(near)
+                block, total, skipped, skips = (x.ravel() for x in _blocks_of(ids, near, lists, cut))
             row, own = np.repeat(np.arange(len(batch)), lists.shape[1]), lists.ravel()
-            cuts = cuts_of[own]
-            block = (text.mixed(batch.column(0).to_numpy().view(np.uint64))[row] % cuts.astype(np.uint64)).astype(np.int32)
+            cuts = total - skips
             entry = np.repeat(np.arange(len(row)), cuts)
-            other = (np.arange(len(entry)) - np.repeat(np.cumsum(cuts) - cuts, cuts)).astype(np.int32)
+            other = np.arange(len(entry)) - np.repeat(np.cumsum(cuts) - cuts, cuts)
+            other = (other + np.where(other >= skipped[entry], skips[entry], 0)).astype(np.int32)
+            block = block.astype(np.int32)
             row, own, block = row[entry], own[entry], block[entry]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(own), pa.array(np.minimum(block, other)), pa.array(np.maximum(block, other)), pa.array(block),
@@ -167,8 +244,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
                            least_cosine: float = 0.95) -> DataFrame:
     """Links and component of each vector among those at a cosine of ``least_cosine`` or more.
 
-    Vectors that are null, empty or zero, hold null or non-finite components,
-    or have another length than most of the table link with nothing. Equal
+    Vectors that are null, empty or zero, or hold null or non-finite components
+    link with nothing, and only vectors of one length are compared. Equal
     vectors are compared once and counted as often as they occur.
 
     Returns a row per input row: the id, ``n_links`` (other vectors linked
@@ -180,33 +257,34 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
     ship(blocks, text, __name__)
     work = Workspace(vectors.sparkSession, "near-vectors")
     given = vectors.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).alias("vector"))
-    sizes = given.groupBy(F.size("vector").alias("size")).count().filter("size > 0").orderBy(F.desc("count"), "size")
-    common = sizes.first()
-    if common is None:
-        return given.select(F.col("id").alias(id_column), F.lit(0).cast("bigint").alias("n_links"),
-                            F.col("id").alias("component_id"), F.col("id").isNotNull().alias("kept"))
-    dimensions = common["size"]
     kind = given.schema["vector"].dataType.simpleString()
     whole = given.withColumn("vector", F.when(~F.exists("vector", lambda x: x.isNull()), F.col("vector")))
-    usable = work.written(whole.mapInArrow(
-        lambda batches: _usable(batches, dimensions), f"id BIGINT, vector {kind}, digest BINARY"), "usable")
+    # tables hold one length, or a few if they come from several models
+    lengths = sorted(row[0] for row in whole.select(F.size("vector")).distinct().collect() if row[0] is not None and row[0] > 0)
+    placed = given.select("id", F.col("id").alias("component"), F.lit(0).cast("bigint").alias("links")).limit(0)
+    for dimensions in lengths:
+        placed = placed.unionByName(_placed(whole, dimensions, least_cosine, kind, work))
+    component = F.coalesce("component", "id")
+    return given.select("id").join(placed.dropDuplicates(["id"]), "id", "left").select(
+        F.col("id").alias(id_column), F.coalesce("links", F.lit(0)).alias("n_links"),
+        component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(False)).alias("kept"))
+
 
+def _placed(vectors: DataFrame, dimensions: int, least: float, kind: str, work: Workspace) -> DataFrame:
+    """Component and links of the usable vectors of one length."""
+    usable = work.written(vectors.mapInArrow(
+        lambda batches: _usable(batches, dimensions), f"id BIGINT, vector {kind}, digest BINARY"), "usable")
     classes = work.written(usable.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "classes")
     distinct = work.written(usable.join(classes, ["digest", "id"]).dropDuplicates(["digest"])
                             .select("id", "copies", "vector"), "distinct")
-    links = work.written(_links(distinct, least_cosine, kind), "links")
+    links = work.written(_links(distinct, least, kind), "links")
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     roots = connected_components(links.select(F.col("id").alias("a"), F.col("root").alias("b")), work)
     placed = work.written(
         classes.join(counts, "id", "left").join(roots.withColumnRenamed("node", "id"), "id", "left").select(
             "digest", F.coalesce("root", "id").alias("component"),
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")), "placed")
-
-    found = usable.select("id", "digest").join(placed, "digest").select("id", "component", "links").dropDuplicates(["id"])
-    component = F.coalesce("component", "id")
-    return given.select("id").join(found, "id", "left").select(
-        F.col("id").alias(id_column), F.coalesce("links", F.lit(0)).alias("n_links"),
-        component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(False)).alias("kept"))
+    return usable.select("id", "digest").join(placed, "digest").select("id", "component", "links")
 
 
 def _links(distinct: DataFrame, least: float, kind: str) -> DataFrame:
@@ -214,16 +292,18 @@ def _links(distinct: DataFrame, least: float, kind: str) -> DataFrame:
     count = distinct.count()
     pivots = _pivots(distinct, count) if count > BLOCK else None
     if pivots is not None and len(pivots) > NEAREST:
-        cuts_of = np.ones(len(pivots) * (len(pivots) - 1) // 2, np.int64)
-        # at most one row for each pair of pivots comes back
-        long = distinct.select("vector").mapInArrow(
-            lambda batches: _counted(batches, pivots), "list BIGINT, members BIGINT"
-        ).groupBy("list").agg(F.sum("members").alias("members")).filter(F.col("members") > BLOCK).toArrow()
-        cuts_of[long["list"].to_numpy()] = -(-long["members"].to_numpy() // BLOCK)
+        members = distinct.select("vector").mapInArrow(
+            lambda batches: _counted(batches, pivots), "list BIGINT, cell BINARY, members BIGINT"
+        ).groupBy("list", "cell").agg(F.sum("members").alias("members")).filter(F.col("members") > BLOCK)
+        # at most one row for each list and so many cells come back, and only long ones
+        lists = members.filter("cell IS NULL").toArrow()
+        cells = members.filter("cell IS NOT NULL").orderBy(F.desc("members"), "list").limit(MOST_CELLS).toArrow()
+        near = np.frombuffer(b"".join(cells["cell"].to_pylist()), np.int32).reshape(-1, NEAREST)
+        cut = _cut(lists["list"].to_numpy(), lists["members"].to_numpy(), cells["list"].to_numpy(), near, cells["members"].to_numpy())
     else:
-        pivots, cuts_of = None, np.array([max(1, -(-count // BLOCK))])
+        pivots, cut = None, max(1, -(-count // BLOCK))
     entries = distinct.mapInArrow(
-        lambda batches: _entries(batches, pivots, cuts_of),
+        lambda batches: _entries(batches, pivots, cut),
         f"list BIGINT, low INT, high INT, block INT, id BIGINT, copies BIGINT, vector {kind}, near BINARY")
     return (entries.repartition("list", "low", "high").sortWithinPartitions("list", "low", "high")
             .mapInArrow(lambda batches: _linked(batches, least), "id BIGINT, links BIGINT, root BIGINT"))

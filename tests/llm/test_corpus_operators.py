@@ -63,17 +63,45 @@ def test_near_vectors_equal_brute_force(spark):
     rnd = np.random.default_rng(3)
     near = rnd.normal(size=8)
     vectors = [*rnd.normal(size=(700, 8)).tolist(), *(near + rnd.normal(size=(40, 8)) * 0.05).tolist(), near.tolist(), near.tolist()]
-    odd = [None, [], [0.0] * 8, [1.0] * 3, [None] + [1.0] * 7, [float("nan")] * 8]
-    rows = [(i, v, "x") for i, v in enumerate(vectors + odd)]
+    odd = [None, [], [0.0] * 8, [1.0] * 5, [None] + [1.0] * 7, [float("nan")] * 8]
+    rows = [(i, v, "x") for i, v in enumerate(vectors + odd)] + [(2000, [1.0, 2.0], "x"), (2001, [2.0, 4.0], "x")]
     found = {r.vec_id: r for r in near_vectors.near_duplicate_vectors(
         spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>, id STRING")).collect()}
     unit = np.array(vectors) / np.linalg.norm(vectors, axis=1)[:, None]
     linked = np.argwhere(np.triu(unit @ unit.T >= 0.95, 1)).tolist()
     counts = np.bincount(np.array(linked).ravel(), minlength=len(rows))
+    shorter = [found.pop(i) for i in (2000, 2001)]
+    assert [(r.n_links, r.component_id) for r in shorter] == [(1, 2000)] * 2
     assert sum(r.n_links for r in found.values()) >= 0.9 * counts.sum()
     assert all(found[i].n_links <= counts[i] for i in found)
     assert {found[i].component_id for i in range(700, 742)} == {700}
-    assert all(found[i].n_links == 0 and found[i].kept for i in range(len(vectors), len(rows)))
+    assert all(found[i].n_links == 0 and found[i].kept for i in range(len(vectors), len(found)))
+
+
+def test_nearly_equal_vectors_meet_once(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "BLOCK", 32)
+    rnd = np.random.default_rng(8)
+    centers = rnd.normal(size=(3, 16))
+    near = np.concatenate([c + rnd.normal(size=(n, 16)) * 0.001 for c, n in zip(centers, (1000, 300, 5), strict=True)])
+    vectors = np.concatenate([near, rnd.normal(size=(700, 16)), centers[0] + rnd.normal(size=(60, 16)) * 0.1])
+    given = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    found = {r.vec_id: r for r in near_vectors.near_duplicate_vectors(given).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    links = np.triu(unit @ unit.T >= 0.95, 1)
+    counts = links.sum(0) + links.sum(1)
+    assert all(found[i].n_links <= counts[i] for i in found)
+    assert sum(r.n_links for r in found.values()) >= 0.99 * counts.sum()
+    assert {found[i].component_id for i in range(1000)} == {0} and {found[i].component_id for i in range(1000, 1300)} == {1000}
+
+    # a cell of 1000 vectors in 32 blocks: each vector goes once to each of them, not once for each of its 15 lists
+    pivots = unit[1400:1600]
+    cells = near_vectors._cells_of(near_vectors._nearest(unit[:1000], pivots))
+    one = np.flatnonzero(cells == cells[0])
+    nearest = near_vectors._nearest(unit[one], pivots)
+    lists = near_vectors._lists_of(nearest[:1])[0]
+    cut = near_vectors._cut(lists, np.full(15, len(one)), cells[one[:1]], nearest[:1], np.array([len(one)]))
+    _, total, _, skips = near_vectors._blocks_of(one, nearest, near_vectors._lists_of(nearest), cut)
+    assert ((total - skips).sum(1) == -(-len(one) // 32) + 15).all()
 
 
 def test_benchmark_hits_equal_brute_force(spark):
