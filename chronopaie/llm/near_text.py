@@ -91,16 +91,15 @@ def _verified(batches: Iterator[pa.RecordBatch], size: int, percent: int,
 
 def _listed(sketches: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """Inverted lists of each text's rarest retained hashes, with how many ``texts`` retain the hash."""
-    values = sketches.select("id", "n_shingles", F.size("sketch").alias("kept"), F.explode("sketch").alias("value"))
+    values = sketches.select("id", F.explode("sketch").alias("value"))
     shared = work.written(values.groupBy("value").agg(F.count("*").alias("texts")).filter("texts > 1"), "shared-values")
     # a set so small that its union with any match fits a sketch is compared exactly
     needed = F.when(F.col("n_shingles") * 100 <= SKETCH * percent,
                     F.ceil(F.col("n_shingles") * percent / 100)).otherwise(least_overlap(percent))
     return (
         values.join(shared, "value")
-        .groupBy("id").agg(F.first("n_shingles").alias("n_shingles"), F.first("kept").alias("kept"),
-                           F.sum("texts").alias("commonness"),
-                           F.array_sort(F.collect_list(F.struct("texts", "value"))).alias("common"))
+        .groupBy("id").agg(F.sum("texts").alias("commonness"), F.array_sort(F.collect_list(F.struct("texts", "value"))).alias("common"))
+        .join(sketches.select("id", "n_shingles", F.size("sketch").alias("kept")), "id")
         # values of one text only come first in the order of rarity and take up their places
         .withColumn("places", F.col("kept") - needed + 1 - (F.col("kept") - F.size("common")))
         .filter("places > 0")
