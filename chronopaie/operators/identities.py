@@ -38,10 +38,12 @@ def split_identities(employes: DataFrame) -> DataFrame:
         "id_employe", name_form("prenom").alias("prenom"), name_form("nom").alias("nom")
     ).where((F.col("prenom") != "") & (F.col("nom") != "")).distinct()
     # forms have no blanks, so one keeps first and last names apart
-    names = people.select(F.concat_ws(" ", "prenom", "nom").alias("nom_entier"), "prenom", "nom").distinct()
-    keyed = names.select("nom_entier", "prenom", "nom", F.explode(_keys(F.col("nom_entier"))).alias("cle"))
+    names = people.select(F.concat_ws(" ", "prenom", "nom").alias("nom_entier")).distinct()
+    # a name has more hashes than letters, which the planner doesn't count: without the hint it may broadcast them all
+    keyed = names.select("nom_entier", F.explode(_keys(F.col("nom_entier"))).alias("cle")).hint("merge")
     one, other = keyed.alias("a"), keyed.alias("b")
-    distance = F.levenshtein("a.prenom", "b.prenom") + F.levenshtein("a.nom", "b.nom")
+    first_names, last_names = ([F.split_part(f"{side}.nom_entier", F.lit(" "), F.lit(part)) for side in "ab"] for part in (1, 2))
+    distance = F.levenshtein(*first_names) + F.levenshtein(*last_names)
     near = one.join(other, (F.col("a.cle") == F.col("b.cle")) & (F.col("a.nom_entier") < F.col("b.nom_entier"))).where(
         distance <= 1).select(F.col("a.nom_entier").alias("nom_a"), F.col("b.nom_entier").alias("nom_b")).distinct()
     ids = people.select("id_employe", F.concat_ws(" ", "prenom", "nom").alias("nom_entier"))

@@ -53,3 +53,8 @@ def test_the_roster_gives_the_pairs_of_a_full_comparison(spark, request, folder)
     path = request.getfixturevalue(folder)
     rows = [tuple(r) for r in spark.read.parquet(f"{path}/employes.parquet").select("id_employe", "prenom", "nom").collect()]
     assert sorted(map(tuple, jobs.split_identities(spark, path).collect())) == all_pairs(rows)
+
+
+def test_hashes_of_names_are_never_broadcast(spark, sf0001):
+    plan = jobs.split_identities(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [cle" in plan and "BroadcastHashJoin [cle" not in plan
