@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from chronopaie.operators.upsert import batch_outcomes
+from chronopaie.operators.upsert import batch_outcomes, split_by_keys
 from chronopaie.plans.load import ENTRY_ORDER, refresh_entries
 from chronopaie.schema import POINTAGES
 from chronopaie.sources.tables import MonthlyTable, shared_dir, written_copy
@@ -101,3 +101,35 @@ def test_workbook_files_landing_between_starts_are_stored_once(spark, tmp_path):
     assert run() == 2 and stored(store.read()) == EXPECTED
     assert run() == 2 and stored(store.read()) == EXPECTED
     assert all(r.source_file.endswith(".xlsx") for r in store.read().collect())
+
+
+def many_entries(spark, keys, hours, landed):
+    return keys.select(
+        F.col("id").alias("id_employe"), F.lit(MAR).alias("date"), F.lit("CH1").alias("id_chantier"), F.lit(hours).alias("nb_heure"),
+        *(F.lit(0).cast("bigint").alias(c) for c in ("chauffeur", "trajet", "transport")), F.lit("a").alias("source_file"),
+        F.col("id").alias("source_row"), F.lit(landed).alias("loaded_at"))
+
+
+def test_stored_rows_are_written_once_however_large_the_batch(spark):
+    store, threshold = fresh_store(spark), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for a batch too large to broadcast
+    try:
+        refresh_entries(store, many_entries(spark, spark.range(1, 20_001), 7.0, T[0]))
+        result = refresh_entries(store, many_entries(spark, spark.range(19_901, 20_101), 1.0, T[1]))
+        assert counts(result) == {"inserted": 100, "replaced": 100, "outdated": 0, "repeated": 0, "rejected": 0}
+    finally:
+        spark.conf.set(threshold, before)
+    assert {(r.nb_heure, r["count"]) for r in store.read().groupBy("nb_heure").count().collect()} == {(7.0, 19_900), (1.0, 200)}
+    staged = [spark.read.parquet(f"{store.staging_root}/{name}").count() for name in os.listdir(store.staging_root)]
+    assert sum(staged) < 1000
+
+
+def test_the_key_filter_loses_no_match_and_shuffles_no_stored_row(spark):
+    stored = many_entries(spark, spark.range(1, 20_001), 7.0, T[0])
+    batch = written_copy(many_entries(spark, spark.range(19_001, 21_001), 1.0, T[1]), f"{shared_dir(spark)}/{uuid.uuid4().hex}")
+    alike, others = split_by_keys(stored, batch, POINTAGES.key)
+    assert alike.where("id_employe > 19000").count() == 1000 and alike.count() < 1100
+    assert alike.count() + others.count() == 20_000
+    plan = others._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and plan.count("hashpartitioning") == 1
